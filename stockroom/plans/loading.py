@@ -51,6 +51,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
         self.target = target.rstrip("/")
+        self._done: set[tuple[str, str]] | None = None
 
     def _path(self, kind: str, name: str, batch: str | None = None) -> str:
         base = f"{self.target}/{kind}/{name}"
@@ -63,8 +64,14 @@ class TableStore:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def committed_batches(self) -> set[tuple[str, str]]:
-        """(table, batch) pairs already complete; a handful of rows per load."""
-        return {(r.table_name, r.batch) for r in self.commits().select("table_name", "batch").collect()}
+        """(table, batch) pairs already complete; a handful of rows per load.
+
+        Read once per store object and kept up to date by :meth:`commit`.
+        """
+        if self._done is None:
+            rows = self.commits().select("table_name", "batch").collect()
+            self._done = {(r.table_name, r.batch) for r in rows}
+        return set(self._done)
 
     def write_batch(self, name: str, batch: str, typed: DataFrame, rejected: DataFrame | None) -> None:
         """Write (or overwrite) one batch's rows; not visible until :meth:`commit`."""
@@ -75,6 +82,8 @@ class TableStore:
     def commit(self, name: str, batch: str, accepted: int, quarantined: int) -> None:
         record = self.spark.createDataFrame([(name, batch, accepted, quarantined)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(f"{self.target}/_commits")
+        if self._done is not None:
+            self._done.add((name, batch))
 
     def _read(self, kind: str, name: str, schema: T.StructType) -> DataFrame:
         batches = [b for t, b in self.committed_batches() if t == name]

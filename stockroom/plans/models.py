@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.columns import month_start
 from stockroom.plans.orders import current_orders, seller_sites
+from stockroom.session import checkpoint_root
 from stockroom.sources.tables import Source, tables_from
 
 NUMERIC_FEATURES = ("lines", "units", "log_value", "products", "priced_share", "month", "weekday")
@@ -105,7 +106,10 @@ def cancellation_risk_model(spark: SparkSession, source: Source, reg_param: floa
     cancel_probability.
     """
     t = tables_from(spark, source)
-    features = order_features(t)
+    checkpoint_root(spark)
+    # Training makes many passes; checkpointing the joined features once
+    # keeps each pass a plain scan and cuts the lineage behind the model.
+    features = order_features(t).checkpoint()
     model = risk_pipeline(reg_param).fit(labelled_orders(features))
     pending = features.where(F.col("state") == "pendente")
     return model.transform(pending).select(
