@@ -4,7 +4,7 @@ Layout under a target folder (shared storage on a cluster)::
 
     typed/<table>/batch=<id>/        accepted rows, stored types
     quarantine/<table>/batch=<id>/   rejected rows with their reasons
-    _commits/                        one JSON record per finished (table, batch)
+    _commits/<table>-<id>/           one JSON record per finished (table, batch)
 
 A batch is visible only once its commit record exists.  Writing a batch
 overwrites that batch's folders, so a rerun after a stop replaces whatever a
@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from collections.abc import Iterable, Mapping
+import threading
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +54,7 @@ class TableStore:
         self.spark = spark
         self.target = target.rstrip("/")
         self._done: set[tuple[str, str]] | None = None
+        self._lock = threading.Lock()
 
     def _path(self, kind: str, name: str, batch: str | None = None) -> str:
         base = f"{self.target}/{kind}/{name}"
@@ -59,7 +62,7 @@ class TableStore:
 
     def commits(self) -> DataFrame:
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.target}/_commits")
+            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.target}/_commits/*")
         except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
@@ -68,10 +71,11 @@ class TableStore:
 
         Read once per store object and kept up to date by :meth:`commit`.
         """
-        if self._done is None:
-            rows = self.commits().select("table_name", "batch").collect()
-            self._done = {(r.table_name, r.batch) for r in rows}
-        return set(self._done)
+        with self._lock:
+            if self._done is None:
+                rows = self.commits().select("table_name", "batch").collect()
+                self._done = {(r.table_name, r.batch) for r in rows}
+            return set(self._done)
 
     def write_batch(self, name: str, batch: str, typed: DataFrame, rejected: DataFrame | None) -> None:
         """Write (or overwrite) one batch's rows; not visible until :meth:`commit`."""
@@ -81,9 +85,12 @@ class TableStore:
 
     def commit(self, name: str, batch: str, accepted: int, quarantined: int) -> None:
         record = self.spark.createDataFrame([(name, batch, accepted, quarantined)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").json(f"{self.target}/_commits")
-        if self._done is not None:
-            self._done.add((name, batch))
+        # One record folder per (table, batch): concurrent commits never share
+        # a folder, and committing the same batch again rewrites the same record.
+        record.coalesce(1).write.mode("overwrite").json(f"{self.target}/_commits/{name}-{batch}")
+        with self._lock:
+            if self._done is not None:
+                self._done.add((name, batch))
 
     def _read(self, kind: str, name: str, schema: T.StructType) -> DataFrame:
         batches = [b for t, b in self.committed_batches() if t == name]
@@ -117,6 +124,17 @@ class TableStore:
         return frames
 
 
+def for_each_table(names: Iterable[str], work: Callable[[str], object], parallel: int = 4) -> list:
+    """Run independent per-table jobs from a few driver threads, keeping input order.
+
+    Spark runs jobs submitted from several threads side by side, so small
+    tables do not wait behind large ones and per-job latency overlaps.
+    """
+    names = list(names)
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(names)))) as pool:
+        return list(pool.map(work, names))
+
+
 def load_tables(
     spark: SparkSession,
     source: Source,
@@ -134,8 +152,8 @@ def load_tables(
     store = TableStore(spark, target or work_dir(spark, "load"))
     stored = store.stored()
     done = store.committed_batches()
-    results = []
-    for name in tables:
+
+    def load_one(name: str) -> tuple:
         spec = SPECS[name]
         batch = batch_id_for(source, name)
         checked = annotate(t, name, stored, today)
@@ -149,7 +167,9 @@ def load_tables(
                 store.write_batch(name, batch, typed, None)
                 store.commit(name, batch, rows_in, 0)
             written = rows_in
-        results.append((name, int(rows_in), int(violations), int(written)))
+        return (name, int(rows_in), int(violations), int(written))
+
+    results = for_each_table(tables, load_one)
     schema = "table_name string, rows_in bigint, violations bigint, rows_written bigint"
     return spark.createDataFrame(results, schema)
 
@@ -175,11 +195,13 @@ def quarantine_load(
 
 
 def run_quarantine(store: TableStore, t: Mapping, source: Source, tables, today=None) -> None:
+    """Quarantine-load every table whose batch is not yet committed, tables side by side."""
     done = store.committed_batches()
-    for name in tables:
+
+    def load_one(name: str) -> None:
         batch = batch_id_for(source, name)
         if (name, batch) in done:
-            continue
+            return
         spec = SPECS[name]
         checked = annotate(t, name, None, today).persist()
         good = checked.where(F.size("reasons") == 0)
@@ -196,6 +218,8 @@ def run_quarantine(store: TableStore, t: Mapping, source: Source, tables, today=
         store.commit(name, batch, int(counts[0]), int(counts[1]))
         checked.unpersist()
 
+    for_each_table(tables, load_one)
+
 
 def stored_rows(store: TableStore, tables: Iterable[str] = LOAD_ORDER) -> DataFrame:
     frames = []
