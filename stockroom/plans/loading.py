@@ -66,13 +66,14 @@ class TableStore:
         except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
-    def committed_batches(self) -> set[tuple[str, str]]:
+    def committed_batches(self, refresh: bool = False) -> set[tuple[str, str]]:
         """(table, batch) pairs already complete; a handful of rows per load.
 
-        Read once per store object and kept up to date by :meth:`commit`.
+        Read once per store object (or again with ``refresh``) and kept up to
+        date by :meth:`commit`.
         """
         with self._lock:
-            if self._done is None:
+            if self._done is None or refresh:
                 rows = self.commits().select("table_name", "batch").collect()
                 self._done = {(r.table_name, r.batch) for r in rows}
             return set(self._done)
@@ -92,19 +93,19 @@ class TableStore:
             if self._done is not None:
                 self._done.add((name, batch))
 
-    def _read(self, kind: str, name: str, schema: T.StructType) -> DataFrame:
-        batches = [b for t, b in self.committed_batches() if t == name]
+    def _read(self, kind: str, name: str, schema: T.StructType, refresh: bool) -> DataFrame:
+        batches = [b for t, b in self.committed_batches(refresh) if t == name]
         if not batches:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(
             *[self._path(kind, name, b) for b in batches]
         )
 
-    def typed(self, name: str) -> DataFrame:
+    def typed(self, name: str, refresh: bool = True) -> DataFrame:
         """Committed rows of a typed table."""
-        return self._read("typed", name, SPECS[name].typed_schema)
+        return self._read("typed", name, SPECS[name].typed_schema, refresh)
 
-    def quarantine(self, name: str) -> DataFrame:
+    def quarantine(self, name: str, refresh: bool = True) -> DataFrame:
         """Committed rejected rows of a table, with their key text and reasons."""
         spec = SPECS[name]
         schema = T.StructType(
@@ -114,13 +115,14 @@ class TableStore:
                 T.StructField("reasons", T.ArrayType(T.StringType())),
             ]
         )
-        return self._read("quarantine", name, schema)
+        return self._read("quarantine", name, schema, refresh)
 
     def stored(self) -> dict[str, DataFrame]:
         """Committed typed rows of every table, in raw column types for key checks."""
+        self.committed_batches(refresh=True)
         frames = {}
         for name in LOAD_ORDER:
-            frames[name] = self.typed(name).select(*SPECS[name].key, *SPECS[name].unique)
+            frames[name] = self.typed(name, refresh=False).select(*SPECS[name].key, *SPECS[name].unique)
         return frames
 
 
@@ -222,11 +224,13 @@ def run_quarantine(store: TableStore, t: Mapping, source: Source, tables, today=
 
 
 def stored_rows(store: TableStore, tables: Iterable[str] = LOAD_ORDER) -> DataFrame:
+    """Every committed row of the typed and quarantine tables, with key text and reasons."""
+    store.committed_batches(refresh=True)
     frames = []
     for name in tables:
         spec = SPECS[name]
         frames.append(
-            store.typed(name).select(
+            store.typed(name, refresh=False).select(
                 F.lit(name).alias("table_name"),
                 key_text(spec.key).alias("row_key"),
                 F.lit(True).alias("accepted"),
@@ -234,7 +238,7 @@ def stored_rows(store: TableStore, tables: Iterable[str] = LOAD_ORDER) -> DataFr
             )
         )
         frames.append(
-            store.quarantine(name).select(
+            store.quarantine(name, refresh=False).select(
                 F.lit(name).alias("table_name"), "row_key", F.lit(False).alias("accepted"), "reasons"
             )
         )
