@@ -60,10 +60,15 @@ def truncated_mean(c: str | Column) -> Column:
 
     Null values are left out; with no value the result is null.
     """
-    total = F.sum(col(c))
-    n = F.count(col(c))
-    # The remainder takes the sign of the dividend, so subtracting it leaves an
-    # exact multiple of n whose quotient is the truncated mean.
+    return truncated_ratio(F.sum(col(c)), F.count(col(c)))
+
+
+def truncated_ratio(total: Column, n: Column) -> Column:
+    """Integer quotient ``total / n`` truncated toward zero; null when ``n`` is 0.
+
+    The remainder takes the sign of the dividend, so subtracting it leaves an
+    exact multiple of n whose quotient is the truncated value.
+    """
     return F.when(n > 0, ((total - total % n) / n).cast("bigint"))
 
 

@@ -118,3 +118,13 @@ def max_with_ties(df: DataFrame, measure: str, partition: Sequence[str] = ()) ->
         )
     best = df.agg(F.max(measure)).scalar()
     return df.where(F.col(measure) == best)
+
+
+def rows_or_fallback(df: DataFrame, fallback: DataFrame) -> DataFrame:
+    """The rows of ``df``, or the ``fallback`` rows when ``df`` has none.
+
+    Emptiness is a one-value scalar subquery (a count over at most one row),
+    so no row of ``df`` is collected and no join with it is needed.
+    """
+    found = df.limit(1).agg(F.count(F.lit(1))).scalar()
+    return df.unionByName(fallback.where(found == 0))

@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.columns import in_year
 from stockroom.operators.ordered import running_total
-from stockroom.operators.relational import contains_all, max_with_ties, top_key
+from stockroom.operators.relational import (
+    contains_all,
+    max_with_ties,
+    rows_or_fallback,
+    top_key,
+)
 from stockroom.sources.tables import Source, tables_from
 
 # Result row of fullest_zones when no zone of the warehouse holds any stock.
@@ -163,10 +168,10 @@ def fullest_zones(spark: SparkSession, source: Source, warehouse: str = "XPTO")
     hits = totals.where((F.col("units") == best) & (best > 0)).select(
         F.col("designation").alias("result"), F.lit(True).alias("has_stock")
     )
-    fallback = spark.range(1).where(F.coalesce(best, F.lit(0)) <= 0).select(
+    fallback = spark.range(1).select(
         F.lit(NO_STOCK_TEXT).alias("result"), F.lit(False).alias("has_stock")
     )
-    return hits.unionByName(fallback)
+    return rows_or_fallback(hits, fallback)
 
 
 def fullest_zones_sql(warehouse: str = "XPTO") -> str:

@@ -249,8 +249,12 @@ def stored_rows(store: TableStore, tables: Iterable[str] = LOAD_ORDER) -> DataFr
 
 
 def stored_counts(store: TableStore, tables: Iterable[str] = LOAD_ORDER) -> DataFrame:
-    """Rows per typed and quarantine table, read from the committed batches."""
-    return (
+    """Rows per typed and quarantine table, read from the committed batches.
+
+    Every table is listed, with zeros when nothing of it is stored.
+    """
+    tables = list(tables)
+    counts = (
         stored_rows(store, tables)
         .groupBy("table_name")
         .agg(
@@ -258,6 +262,12 @@ def stored_counts(store: TableStore, tables: Iterable[str] = LOAD_ORDER) -> Data
             F.count(F.when(~F.col("accepted"), 1)).alias("rows_quarantined"),
         )
     )
+    names = store.spark.createDataFrame([(n,) for n in tables], "table_name string")
+    return names.join(counts, "table_name", "left").select(
+        "table_name",
+        F.coalesce("rows_accepted", F.lit(0)).alias("rows_accepted"),
+        F.coalesce("rows_quarantined", F.lit(0)).alias("rows_quarantined"),
+    )
 
 
 def resume_load(

@@ -13,7 +13,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.functions.columns import as_date, days_between, month_start, time_text_seconds
+from stockroom.functions.columns import (
+    as_date,
+    days_between,
+    month_start,
+    time_text_seconds,
+    truncated_ratio,
+)
 from stockroom.plans.orders import CURRENT_ORDERS_CTE, current_orders
 from stockroom.sources.tables import Source, tables_from
 
@@ -37,11 +43,6 @@ def lag_stats_per_employee(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _truncated_ratio(total: Column, n: Column) -> Column:
-    """Integer quotient truncated toward zero, null when ``n`` is 0."""
-    return F.when(n > 0, ((total - total % n) / n).cast("bigint"))
-
-
 def dispatch_efficiency(
     spark: SparkSession,
     source: Source,
@@ -68,7 +69,7 @@ def dispatch_efficiency(
     )
     return per_name.where(F.col("total_dispatches") >= min_dispatches).select(
         F.col("name").alias("employee_name"),
-        _truncated_ratio(F.col("lag_sum"), F.col("lag_n")).alias("average_processing_days"),
+        truncated_ratio(F.col("lag_sum"), F.col("lag_n")).alias("average_processing_days"),
         "total_dispatches",
     )
 
@@ -102,7 +103,7 @@ def integer_mean_lag_by_warehouse(spark: SparkSession, source: Source) -> DataFr
         .agg(F.sum("pairs").alias("pairs"), F.sum("lag_sum").alias("s"), F.sum("lag_n").alias("n"))
     )
     return per_site.select(
-        "warehouse_id", "pairs", _truncated_ratio(F.col("s"), F.col("n")).alias("mean_days")
+        "warehouse_id", "pairs", truncated_ratio(F.col("s"), F.col("n")).alias("mean_days")
     )
 
 
