@@ -629,3 +629,53 @@ def stock_rebalancing_plan(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("product_ref", "from_warehouse_id", "to_warehouse_id")
         .agg(F.sum("units").cast("bigint").alias("units"))
     )
+
+
+def stock_turnover_by_warehouse(spark: SparkSession, source: Source) -> DataFrame:
+    """Units shipped against units on hand per warehouse and product, to find slow movers.
+
+    Shipped units are dispatch lines summed per zone and product, then per the
+    zone's warehouse; on-hand units are the warehouse's stock.  turnover is
+    shipped / on hand, null when nothing is on hand.
+
+    Columns: warehouse_id, product_ref, units_on_hand, units_shipped, turnover.
+    """
+    t = tables_from(spark, source)
+    zones = t["physical_zone"].select("physical_zone_id", "warehouse_id")
+    shipped = (
+        t["dispatch_line"]
+        .groupBy("physical_zone_id", "product_ref")
+        .agg(F.sum("quantity").alias("q"))
+        .join(zones, "physical_zone_id")
+        .groupBy("warehouse_id", "product_ref")
+        .agg(F.sum("q").cast("bigint").alias("units_shipped"))
+    )
+    held = warehouse_stock(t["zone_stock"], t["physical_zone"]).select(
+        "warehouse_id", "product_ref", F.col("units").alias("units_on_hand")
+    )
+    both = held.join(shipped, ["warehouse_id", "product_ref"], "full").select(
+        "warehouse_id",
+        "product_ref",
+        F.coalesce("units_on_hand", F.lit(0)).cast("bigint").alias("units_on_hand"),
+        F.coalesce("units_shipped", F.lit(0)).cast("bigint").alias("units_shipped"),
+    )
+    return both.withColumn(
+        "turnover",
+        F.when(
+            F.col("units_on_hand") > 0,
+            F.col("units_shipped").cast("double") / F.col("units_on_hand"),
+        ),
+    )
+
+
+STOCK_TURNOVER_BY_WAREHOUSE_SQL = """
+WITH s AS (SELECT z.warehouse_id, l.product_ref, SUM(l.quantity) AS q
+           FROM dispatch_line l JOIN physical_zone z ON z.physical_zone_id = l.physical_zone_id GROUP BY 1, 2),
+h AS (SELECT z.warehouse_id, k.product_ref, SUM(k.quantity) AS q
+      FROM zone_stock k JOIN physical_zone z ON z.physical_zone_id = k.physical_zone_id GROUP BY 1, 2)
+SELECT COALESCE(h.warehouse_id, s.warehouse_id) AS warehouse_id,
+       COALESCE(h.product_ref, s.product_ref) AS product_ref,
+       CAST(COALESCE(h.q, 0) AS BIGINT) AS units_on_hand, CAST(COALESCE(s.q, 0) AS BIGINT) AS units_shipped,
+       CASE WHEN COALESCE(h.q, 0) > 0 THEN CAST(COALESCE(s.q, 0) AS DOUBLE) / h.q END AS turnover
+FROM h FULL JOIN s ON s.warehouse_id = h.warehouse_id AND s.product_ref = h.product_ref
+"""

@@ -311,3 +311,49 @@ FROM n LEFT JOIN u ON u.dispatch_id = n.dispatch_id
 LEFT JOIN employee e ON e.employee_id = n.resp_employee_id
 GROUP BY 1, 2, 3
 """
+
+
+def cross_site_dispatch(spark: SparkSession, source: Source) -> DataFrame:
+    """Dispatch lines picked from zones of another warehouse than the responsible employee's.
+
+    Notes repeated in the feed count once.  One row per (employee's warehouse,
+    zone's warehouse) pair that differ: notes, lines and units.
+
+    Columns: staff_warehouse_id, zone_warehouse_id, notes, lines, units.
+    """
+    t = tables_from(spark, source)
+    notes = t["dispatch_note"].select("dispatch_id", "resp_employee_id").distinct()
+    staff = t["employee"].select(
+        F.col("employee_id").alias("resp_employee_id"), F.col("warehouse_id").alias("staff_warehouse_id")
+    )
+    zones = t["physical_zone"].select(
+        "physical_zone_id", F.col("warehouse_id").alias("zone_warehouse_id")
+    )
+    lines = (
+        t["dispatch_line"]
+        .join(zones, "physical_zone_id")
+        .groupBy("dispatch_id", "zone_warehouse_id")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"))
+    )
+    return (
+        lines.join(notes, "dispatch_id")
+        .join(staff, "resp_employee_id")
+        .where(F.col("staff_warehouse_id") != F.col("zone_warehouse_id"))
+        .groupBy("staff_warehouse_id", "zone_warehouse_id")
+        .agg(
+            F.countDistinct("dispatch_id").alias("notes"),
+            F.sum("lines").alias("lines"),
+            F.sum("units").cast("bigint").alias("units"),
+        )
+    )
+
+
+CROSS_SITE_DISPATCH_SQL = """
+WITH n AS (SELECT DISTINCT dispatch_id, resp_employee_id FROM dispatch_note)
+SELECT e.warehouse_id AS staff_warehouse_id, z.warehouse_id AS zone_warehouse_id,
+       COUNT(DISTINCT l.dispatch_id) AS notes, COUNT(*) AS lines, CAST(SUM(l.quantity) AS BIGINT) AS units
+FROM dispatch_line l JOIN physical_zone z ON z.physical_zone_id = l.physical_zone_id
+JOIN n ON n.dispatch_id = l.dispatch_id JOIN employee e ON e.employee_id = n.resp_employee_id
+WHERE e.warehouse_id <> z.warehouse_id
+GROUP BY 1, 2
+"""

@@ -23,6 +23,7 @@ CASES = [
     (inv.top_selling_products, inv.TOP_SELLING_PRODUCTS_SQL, True),
     (inv.product_pareto_class, inv.PRODUCT_PARETO_CLASS_SQL, False),
     (inv.distinct_products_per_warehouse, inv.DISTINCT_PRODUCTS_PER_WAREHOUSE_SQL, False),
+    (inv.stock_turnover_by_warehouse, inv.STOCK_TURNOVER_BY_WAREHOUSE_SQL, False),
 ]
 
 

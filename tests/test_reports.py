@@ -36,6 +36,7 @@ CASES = [
     (lg.order_fulfilment_gap, lg.ORDER_FULFILMENT_GAP_SQL, False),
     (lg.dispatch_lag_histogram, lg.DISPATCH_LAG_HISTOGRAM_SQL, False),
     (lg.dispatch_workload_by_employee, lg.DISPATCH_WORKLOAD_BY_EMPLOYEE_SQL, False),
+    (lg.cross_site_dispatch, lg.CROSS_SITE_DISPATCH_SQL, False),
     (st.non_supervisor_staff, st.NON_SUPERVISOR_STAFF_SQL, False),
     (st.span_of_control, st.SPAN_OF_CONTROL_SQL, False),
     (st.supervisor_chain, st.SUPERVISOR_CHAIN_SQL, False),
