@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.columns import (
@@ -118,30 +118,44 @@ FROM p GROUP BY warehouse_id
 """
 
 
-def approx_dispatch_lag_quantiles(
-    spark: SparkSession, source: Source, accuracy: int = 10000
-) -> DataFrame:
-    """Approximate median, 90th and 99th percentile lag per warehouse.
+QUANTILES = ((0.5, "p50_days"), (0.9, "p90_days"), (0.99, "p99_days"))
+
 
-    ``percentile_approx`` builds a mergeable quantile summary per partition; its
-    rank error is about 1/``accuracy`` of the group size.
+def approx_dispatch_lag_quantiles(spark: SparkSession, source: Source) -> DataFrame:
+    """Median, 90th and 99th percentile lag in days per warehouse.
+
+    Lags are whole days, so pairs are first counted per (employee, lag): a
+    histogram whose size is bounded by the span of dates, not by the number
+    of notes.  Only those counts meet the staff table; per warehouse the
+    quantile is the smallest lag whose cumulative count reaches q times the
+    total.  This is exact, so it is within any rank error.  The window runs per
+    warehouse over its distinct lag values only.
     """
     t = tables_from(spark, source)
     pairs = dispatch_pairs(t["dispatch_note"], t["sales_order"]).where(F.col("lag").isNotNull())
+    per_employee = pairs.groupBy("resp_employee_id", "lag").agg(F.count(F.lit(1)).alias("n"))
     staff = t["employee"].select(F.col("employee_id").alias("resp_employee_id"), "warehouse_id")
-    q = F.percentile_approx("lag", [0.5, 0.9, 0.99], accuracy)
-    return (
-        pairs.join(staff, "resp_employee_id")
-        .groupBy("warehouse_id")
-        .agg(F.count(F.lit(1)).alias("lags"), q.alias("q"))
-        .select(
-            "warehouse_id",
-            "lags",
-            F.col("q")[0].cast("int").alias("p50_days"),
-            F.col("q")[1].cast("int").alias("p90_days"),
-            F.col("q")[2].cast("int").alias("p99_days"),
-        )
+    histogram = (
+        per_employee.join(staff, "resp_employee_id")
+        .groupBy("warehouse_id", "lag")
+        .agg(F.sum("n").alias("n"))
+    )
+    upto = (
+        Window.partitionBy("warehouse_id")
+        .orderBy("lag")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    cumulative = histogram.select(
+        "warehouse_id",
+        "lag",
+        F.sum("n").over(upto).alias("cum"),
+        F.sum("n").over(Window.partitionBy("warehouse_id")).alias("lags"),
     )
+    picks = [
+        F.min(F.when(F.col("cum") >= F.col("lags") * q, F.col("lag"))).cast("int").alias(name)
+        for q, name in QUANTILES
+    ]
+    return cumulative.groupBy("warehouse_id").agg(F.max("lags").alias("lags"), *picks)
 
 
 def late_morning_dispatches(

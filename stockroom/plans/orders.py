@@ -420,25 +420,34 @@ PRODUCT_PAIR_BASKETS_SQL = product_pair_baskets_sql()
 
 
 def approx_customers_per_warehouse(
-    spark: SparkSession, source: Source, relative_error: float = 0.01
+    spark: SparkSession, source: Source, lg_config_k: int = 14
 ) -> DataFrame:
-    """Estimated distinct customers per warehouse and year (HyperLogLog++ sketch).
+    """Estimated distinct customers per warehouse and year, through the salesperson.
 
-    ``relative_error`` is the sketch's relative standard deviation; 0.01 keeps
-    estimates well within 5% of the exact count.  Sketches merge across
-    partitions, so no customer list is ever gathered in one place.
+    Order rows are first reduced per (salesperson, year) to a row count and a
+    mergeable HyperLogLog sketch of customer ids; only those small rows meet
+    the staff table, and the sketches are unioned per warehouse.  With
+    ``lg_config_k`` 14 the relative standard error is under 1%, well within 5%.
     """
     t = tables_from(spark, source)
-    rows = (
+    per_seller = (
         t["sales_order"]
         .where(F.col("registration_date").isNotNull())
-        .join(seller_sites(t["employee"]), "salesperson_id")
+        .groupBy("salesperson_id", F.year("registration_date").cast("int").alias("year"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.hll_sketch_agg("customer_id", lg_config_k).alias("sketch"),
+        )
     )
-    return rows.groupBy("warehouse_id", F.year("registration_date").cast("int").alias("year")).agg(
-        F.count(F.lit(1)).alias("orders_rows"),
-        F.approx_count_distinct("customer_id", relative_error).cast("double").alias(
-            "customers_estimate"
-        ),
+    return (
+        per_seller.join(seller_sites(t["employee"]), "salesperson_id")
+        .groupBy("warehouse_id", "year")
+        .agg(
+            F.sum("rows").alias("orders_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias(
+                "customers_estimate"
+            ),
+        )
     )
 
 
