@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -206,18 +206,17 @@ def run_quarantine(store: TableStore, t: Mapping, source: Source, tables, today=
             return
         spec = SPECS[name]
         checked = annotate(t, name, None, today).persist()
-        good = checked.where(F.size("reasons") == 0)
-        bad = checked.where(F.size("reasons") > 0)
+        # Row counts are collected while the two writes run, not by another job.
+        accepted, quarantined = Observation(f"accepted-{name}"), Observation(f"quarantined-{name}")
+        good = checked.where(F.size("reasons") == 0).observe(accepted, F.count(F.lit(1)).alias("n"))
+        bad = checked.where(F.size("reasons") > 0).observe(quarantined, F.count(F.lit(1)).alias("n"))
         store.write_batch(
             name,
             batch,
             conform(good.select(*spec.column_names), spec),
             bad.select(*spec.column_names, "row_key", "reasons"),
         )
-        counts = checked.agg(
-            F.count(F.when(F.size("reasons") == 0, 1)), F.count(F.when(F.size("reasons") > 0, 1))
-        ).first()
-        store.commit(name, batch, int(counts[0]), int(counts[1]))
+        store.commit(name, batch, int(accepted.get["n"]), int(quarantined.get["n"]))
         checked.unpersist()
 
     for_each_table(tables, load_one)
