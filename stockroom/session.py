@@ -45,7 +45,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf)
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, choosing a local one if unset."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="stockroom-")
         spark.conf.set(CHECKPOINT_DIR_KEY, root)
