@@ -72,6 +72,19 @@ def truncated_ratio(total: Column, n: Column) -> Column:
     return F.when(n > 0, ((total - total % n) / n).cast("bigint"))
 
 
+def local_micros(c: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a timestamp without time zone.
+
+    Computed from its calendar fields, so the value (and the order of values)
+    is the same whatever the session time zone.
+    """
+    ts = col(c)
+    day_micros = F.lit(86_400_000_000)
+    clock = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long") * 1_000_000
+    seconds = (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    return F.unix_date(F.to_date(ts)).cast("long") * day_micros + clock + seconds
+
+
 def month_start(c: str | Column) -> Column:
     """First day of the month of a date or timestamp."""
     return F.trunc(col(c).cast("date"), "month")

@@ -177,3 +177,23 @@ def test_quarantine_and_resume_write_each_row_once(spark, sf_dir):
     # Accepted dispatch notes carry their time as seconds.
     secs = store.typed("dispatch_note").where(F.col("creation_time").isNotNull()).first()
     assert 0 <= secs.creation_time < 86400
+
+
+def test_local_micros_ignores_session_zone(spark):
+    from stockroom.functions.columns import local_micros
+
+    df = spark.createDataFrame(
+        [(dt.datetime(2021, 3, 28, 1, 30, 0, 250),), (dt.datetime(1969, 12, 31, 23, 59, 59),)],
+        "t timestamp_ntz",
+    )
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        got = []
+        for zone in ("UTC", "Europe/Lisbon", "America/Sao_Paulo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got.append([r[0] for r in df.select(local_micros("t")).collect()])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    epoch = dt.datetime(1970, 1, 1)
+    want = [(d - epoch) // dt.timedelta(microseconds=1) for d in (dt.datetime(2021, 3, 28, 1, 30, 0, 250), dt.datetime(1969, 12, 31, 23, 59, 59))]
+    assert got == [want, want, want]
