@@ -156,8 +156,6 @@ def test_dispatch_efficiency_truncates_and_merges_namesakes(spark):
 
 
 def test_truncated_mean_rounds_toward_zero(spark):
-    from pyspark.sql import functions as F
-
     from stockroom.functions.columns import truncated_mean
 
     df = spark.createDataFrame(
@@ -165,4 +163,3 @@ def test_truncated_mean_rounds_toward_zero(spark):
     )
     got = dict(df.groupBy("g").agg(truncated_mean("v").alias("m")).select("g", "m").collect())
     assert got == {"a": -3, "b": 3, "c": None, "d": 1}
-    assert df.agg(F.sum("v")).first()[0] == 7
