@@ -126,7 +126,7 @@ class TableStore:
         return frames
 
 
-def for_each_table(names: Iterable[str], work: Callable[[str], object], parallel: int = 4) -> list:
+def for_each_table(names: Iterable[str], work: Callable[[str], object], parallel: int = 8) -> list:
     """Run independent per-table jobs from a few driver threads, keeping input order.
 
     Spark runs jobs submitted from several threads side by side, so small
