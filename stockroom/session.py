@@ -17,13 +17,19 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf) -> SparkSession:
     """A session with the settings these jobs are written for.
 
     Adaptive execution re-plans joins and partition counts from runtime sizes:
     small dimension sides are broadcast only once their measured size is known
     to be under the threshold, skewed join partitions are split, and shuffle
-    partitions are coalesced for small inputs.
+    partitions are coalesced toward the advisory size.  On a cluster, streaming
+    state (order versions, de-duplication keys) lives in RocksDB, which keeps
+    large state on local disk with checkpointed changes instead of in executor
+    memory; local runs keep the lighter in-memory state store.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -33,9 +39,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(128 * 1024 * 1024))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if not master.startswith("local"):
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
