@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions.columns import invalid_time_text, key_text, named_flags, time_text_seconds
-from stockroom.sources.schema import LOAD_ORDER, SPECS, TableSpec
+from stockroom.sources.schema import LOAD_ORDER, SPECS, TableSpec, references_within
 from stockroom.sources.tables import Source, tables_from
 
 
@@ -234,7 +234,7 @@ def check_foreign_key(
     frames = []
     for name in LOAD_ORDER:
         spec = SPECS[name]
-        for ref in spec.references:
+        for ref in references_within(spec, LOAD_ORDER):
             cols = list(ref.columns)
             frames.append(
                 t[name]
@@ -251,12 +251,17 @@ def check_foreign_key(
 
 
 def annotate(
-    t: Mapping, name: str, stored: Mapping | None = None, today: dt.date | None = None
+    t: Mapping,
+    name: str,
+    stored: Mapping | None = None,
+    today: dt.date | None = None,
+    tables=LOAD_ORDER,
 ) -> DataFrame:
     """Raw rows of one table with ``row_key`` and the sorted, distinct ``reasons`` they break.
 
     Key rules are found with outer joins against distinct key sets, which keep
-    each raw row exactly once.
+    each raw row exactly once.  References are checked when their parent is
+    among ``tables``.
     """
     spec = SPECS[name]
     df = apply_defaults(t[name], spec, today).withColumn("row_key", row_key(spec))
@@ -272,7 +277,7 @@ def annotate(
         dup = repeated_keys(df, [c], stored, name).select(c, F.lit(True).alias(flag))
         df = df.join(dup, c, "left")
         key_flags.append((f"unique:{c}", F.col(flag)))
-    for i, ref in enumerate(spec.references):
+    for i, ref in enumerate(references_within(spec, tables)):
         flag = f"__fk{i}"
         cols = list(ref.columns)
         parents = parent_keys(t, ref, stored).withColumn(flag, F.lit(True))
@@ -391,7 +396,7 @@ def _fk_sql(name: str, ref) -> str:
 
 
 CHECK_FOREIGN_KEY_SQL = _sql_union(
-    [_fk_sql(name, ref) for name in LOAD_ORDER for ref in SPECS[name].references]
+    [_fk_sql(name, ref) for name in LOAD_ORDER for ref in references_within(SPECS[name], LOAD_ORDER)]
 )
 
 QUALITY_SUMMARY_SQL = f"""

@@ -14,15 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.plans.quality import annotate, apply_defaults, conform
-from stockroom.sources.schema import LOAD_ORDER, SPECS
+from stockroom.sources.schema import ALL_TABLES, SPECS
 
 
 def create_tables(spark: SparkSession, database: str, location: str) -> list[str]:
-    """Create the database and the typed, empty tables in load order; safe to repeat."""
+    """Create the database and every declared table, typed and empty, parents first; safe to repeat."""
     location = location.rstrip("/")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     names = []
-    for name in LOAD_ORDER:
+    for name in ALL_TABLES:
         full = f"{database}.{name}"
         if not spark.catalog.tableExists(full):
             spark.catalog.createTable(
@@ -48,14 +48,14 @@ def load_rows(
     spec = SPECS[name]
     stored = {
         n: table_scan(spark, database, n).select(*SPECS[n].key, *SPECS[n].unique)
-        for n in LOAD_ORDER
+        for n in ALL_TABLES
     }
     frames = {
-        n: spark.createDataFrame([], SPECS[n].schema) for n in LOAD_ORDER if n != name
+        n: spark.createDataFrame([], SPECS[n].schema) for n in ALL_TABLES if n != name
     }
     batch = apply_defaults(rows, spec, today).persist()
     frames[name] = batch
-    violations = annotate(frames, name, stored, today).agg(
+    violations = annotate(frames, name, stored, today, tables=ALL_TABLES).agg(
         F.coalesce(F.sum(F.size("reasons")), F.lit(0))
     ).first()[0]
     if violations == 0:
@@ -66,5 +66,5 @@ def load_rows(
 
 def drop_tables(spark: SparkSession, database: str) -> None:
     """Drop every table, children before parents; safe to repeat."""
-    for name in reversed(LOAD_ORDER):
+    for name in reversed(ALL_TABLES):
         spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")

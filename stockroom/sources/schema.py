@@ -1,4 +1,4 @@
-"""Declared schemas and rules of the twelve warehouse tables.
+"""Declared schemas and rules of the warehouse tables.
 
 Every table is described once by a :class:`TableSpec`: its Spark schema, which
 columns may be null, its declared key, text length limits, references to parent
@@ -113,6 +113,21 @@ _add(
         key=("id_geo_zone",),
     )
 )
+_add(
+    TableSpec(
+        "carrier",
+        (
+            Column("carrier_id", KEY),
+            Column("name", TEXT, max_length=100),
+            Column("nif", TEXT, max_length=20),
+            Column("phone", TEXT, nullable=True, max_length=20),
+            Column("cost_per_hour", MONEY),
+        ),
+        key=("carrier_id",),
+        rules=(RowRule("check:cost_per_hour", "cost_per_hour >= 0"),),
+        unique=("name", "nif"),
+    )
+)
 _add(
     TableSpec(
         "warehouse",
@@ -168,6 +183,23 @@ _add(
         unique=("citizen_card",),
     )
 )
+_add(
+    TableSpec(
+        "customer",
+        (
+            Column("customer_id", KEY),
+            Column("name", TEXT, max_length=100),
+            Column("address", TEXT, nullable=True, max_length=255),
+            Column("zip_code", TEXT, nullable=True, max_length=20),
+            Column("mobile", TEXT, nullable=True, max_length=20),
+            Column("tax_id", TEXT, nullable=True, max_length=20),
+            Column("type_class", TEXT, nullable=True, max_length=50),
+            Column("id_geo_zone", KEY),
+        ),
+        key=("customer_id",),
+        references=(_ref("id_geo_zone", "geo_zone"),),
+    )
+)
 _add(
     TableSpec(
         "product",
@@ -227,7 +259,10 @@ _add(
             Column("loaded_at", T.TimestampNTZType()),
         ),
         key=("order_id",),
-        references=(_ref("salesperson_id", "employee", "employee_id"),),
+        references=(
+            _ref("customer_id", "customer"),
+            _ref("salesperson_id", "employee", "employee_id"),
+        ),
         rules=(
             RowRule(
                 "check:status",
@@ -287,5 +322,44 @@ _add(
     )
 )
 
-# Parents before children: a valid load order, and the reverse is a valid drop order.
-LOAD_ORDER: tuple[str, ...] = tuple(SPECS)
+_add(
+    TableSpec(
+        "transport",
+        (
+            Column("transport_id", KEY),
+            Column("carrier_id", KEY),
+            Column("dispatch_id", KEY),
+            Column("transport_datetime", T.TimestampNTZType()),
+            Column("hours_used", T.DecimalType(5, 2), nullable=True),
+        ),
+        key=("transport_id",),
+        references=(_ref("carrier_id", "carrier"), _ref("dispatch_id", "dispatch_note")),
+    )
+)
+
+# Every declared table, parents before children: a valid creation order, and
+# the reverse is a valid drop order.
+ALL_TABLES: tuple[str, ...] = tuple(SPECS)
+
+# The tables that arrive as raw landing files, parents before children.  A
+# reference is checked only when its parent is among the tables checked
+# together, so orders are not checked against customers that never land.
+LOAD_ORDER: tuple[str, ...] = (
+    "geo_zone",
+    "warehouse",
+    "physical_zone",
+    "employee",
+    "product",
+    "price_history",
+    "stock_minimum",
+    "zone_stock",
+    "sales_order",
+    "order_line",
+    "dispatch_note",
+    "dispatch_line",
+)
+
+
+def references_within(spec: TableSpec, tables) -> tuple[Reference, ...]:
+    """The spec's references whose parent table is among ``tables``."""
+    return tuple(r for r in spec.references if r.parent in tables)

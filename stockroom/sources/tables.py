@@ -13,7 +13,7 @@ from typing import Union
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockroom.sources.schema import SPECS
+from stockroom.sources.schema import LOAD_ORDER, SPECS
 
 
 class RawTables(Mapping):
@@ -37,10 +37,10 @@ class RawTables(Mapping):
         return self._frames[name]
 
     def __iter__(self):
-        return iter(SPECS)
+        return iter(LOAD_ORDER)
 
     def __len__(self) -> int:
-        return len(SPECS)
+        return len(LOAD_ORDER)
 
 
 Source = Union[str, Mapping]

@@ -15,9 +15,9 @@ from decimal import Decimal
 import pytest
 
 from stockroom.session import build_session
-from stockroom.sources.schema import SPECS
+from stockroom.sources.schema import LOAD_ORDER
 
-TABLES = list(SPECS)
+TABLES = list(LOAD_ORDER)
 
 
 def data_dir(scale: str = "sf0.01") -> str:

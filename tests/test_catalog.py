@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from decimal import Decimal
 
 from stockroom.sources import catalog
 from stockroom.sources.schema import SPECS
@@ -40,9 +41,28 @@ def test_create_load_and_drop(spark):
     )
     assert catalog.load_rows(spark, db, "warehouse", sites.where("warehouse_id = 1")) == 0
     assert catalog.load_rows(spark, db, "employee", staff) == 0
+    # The order's customer is not stored yet: the reference breaks.
+    assert catalog.load_rows(spark, db, "sales_order", orders) == 1
+    buyers = spark.createDataFrame(
+        [(5, "Buyer", None, None, None, None, None, 1)], SPECS["customer"].schema
+    )
+    assert catalog.load_rows(spark, db, "customer", buyers) == 0
     assert catalog.load_rows(spark, db, "sales_order", orders) == 0
     assert catalog.table_scan(spark, db, "sales_order").first().status == "Pendente"
 
+    # Carrier names and tax numbers are unique; hourly costs are not negative.
+    carriers = spark.createDataFrame(
+        [(1, "Fast", "500", None, Decimal("20.00")), (2, "Fast", "501", None, Decimal("-1.00"))],
+        SPECS["carrier"].schema,
+    )
+    assert catalog.load_rows(spark, db, "carrier", carriers) == 3
+    assert catalog.load_rows(spark, db, "carrier", carriers.where("carrier_id = 1")) == 0
+    trips = spark.createDataFrame(
+        [(1, 1, 77, dt.datetime(2020, 1, 2, 8, 0), Decimal("2.50"))], SPECS["transport"].schema
+    )
+    # Dispatch note 77 does not exist.
+    assert catalog.load_rows(spark, db, "transport", trips) == 1
+
     catalog.drop_tables(spark, db)
     catalog.drop_tables(spark, db)
     assert not spark.catalog.tableExists(f"{db}.geo_zone")

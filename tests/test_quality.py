@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stockroom.plans import loading as ld
 from stockroom.plans import quality as qa
-from stockroom.sources.schema import SPECS
+from stockroom.sources.schema import LOAD_ORDER, SPECS
 from tests.conftest import rows_of_duck, rows_of_spark, same_rows
 
 CASES = [
@@ -159,7 +159,7 @@ def test_quarantine_and_resume_write_each_row_once(spark, sf_dir):
         for r in fresh.groupBy("table_name", "accepted").agg(F.count(F.lit(1)).alias("n")).collect()
     }
     assert sum(want.values()) == sum(
-        spark.read.parquet(f"{sf_dir}/{n}.parquet").count() for n in SPECS
+        spark.read.parquet(f"{sf_dir}/{n}.parquet").count() for n in LOAD_ORDER
     )
     target = tempfile.mkdtemp(prefix="r-")
     t = ld.tables_from(spark, sf_dir)
@@ -172,7 +172,7 @@ def test_quarantine_and_resume_write_each_row_once(spark, sf_dir):
                       half.select(*SPECS["employee"].column_names, "row_key", "reasons"))
     for _ in range(2):
         got = {r.table_name: (r.rows_accepted, r.rows_quarantined) for r in ld.resume_load(spark, sf_dir, target).collect()}
-    for name in SPECS:
+    for name in LOAD_ORDER:
         assert got[name] == (want.get((name, True), 0), want.get((name, False), 0)), name
     # Accepted dispatch notes carry their time as seconds.
     secs = store.typed("dispatch_note").where(F.col("creation_time").isNotNull()).first()
