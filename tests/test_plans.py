@@ -56,3 +56,40 @@ def test_scan_reads_only_needed_columns(spark, sf_dir):
     plan = plan_of(inventory.best_seller_zones(spark, sf_dir))
     assert "ReadSchema: struct<product_ref:bigint,quantity:int>" in plan
     assert "ReadSchema: struct<warehouse_id:bigint,name:string>" in plan
+
+
+WINDOWED = [
+    sales.seller_rank_in_warehouse,
+    orders.salesperson_monthly_orders,
+    inventory.stock_rebalancing_plan,
+    logistics.approx_dispatch_lag_quantiles,
+]
+
+# A window node prints its expressions, then its partition columns and its
+# ordering, each list left out when empty; only the ordering has directions.
+def is_partitioned(line: str) -> bool:
+    import re
+
+    lists = re.findall(r"\], \[([^\[\]]+)\]", line)
+    return any("ASC" not in part and "DESC" not in part for part in lists)
+
+
+def window_lines(plan: str) -> list[str]:
+    return [line.rstrip() for line in plan.split("\n") if "Window [" in line]
+
+
+@pytest.mark.parametrize("report", WINDOWED, ids=[r.__name__ for r in WINDOWED])
+def test_windows_are_partitioned(spark, sf_dir, report):
+    lines = window_lines(plan_of(report(spark, sf_dir)))
+    assert lines
+    for line in lines:
+        assert is_partitioned(line), line
+
+
+def test_global_window_only_over_top_k_rows(spark, sf_dir):
+    # The top-k numbering is the one global window: it runs over k rows only,
+    # after a top-k that keeps k rows per partition.
+    plan = plan_of(inventory.top_selling_products(spark, sf_dir))
+    lines = window_lines(plan)
+    assert lines and not any(is_partitioned(line) for line in lines)
+    assert "TakeOrderedAndProject" in plan
