@@ -38,9 +38,11 @@ def time_text_seconds(c: str | Column) -> Column:
     long_m = F.regexp_extract(text, TIME_OF_DAY_PATTERN, 4)
     long_s = F.regexp_extract(text, TIME_OF_DAY_PATTERN, 5)
     is_short = short_h != ""
-    hour = F.when(is_short, short_h).otherwise(long_h).cast("int")
-    minute = F.when(is_short, short_m).otherwise(long_m).cast("int")
-    second = F.when(is_short, F.lit(0)).otherwise(long_s.cast("int"))
+    # try_cast: an unmatched text yields empty captures, which must become null,
+    # not an error, however the expression is evaluated.
+    hour = F.when(is_short, short_h).otherwise(long_h).try_cast("int")
+    minute = F.when(is_short, short_m).otherwise(long_m).try_cast("int")
+    second = F.when(is_short, F.lit(0)).otherwise(long_s.try_cast("int"))
     matched = text.rlike(TIME_OF_DAY_PATTERN)
     return F.when(matched & (hour <= 23), hour * 3600 + minute * 60 + second).cast("int")
 
