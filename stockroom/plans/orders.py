@@ -365,12 +365,17 @@ GROUP BY 1
 """
 
 
-def product_pair_baskets(spark: SparkSession, source: Source, min_orders: int = 50) -> DataFrame:
+def product_pair_baskets(
+    spark: SparkSession, source: Source, min_orders: int = 50, split_items: int = 2000
+) -> DataFrame:
     """Product pairs bought together in at least ``min_orders`` orders, with support and lift.
 
     A pair can only reach ``min_orders`` if each product does on its own, so
     baskets are first cut down to those frequent products (an exact pruning);
-    pairs are then formed inside each basket from its frequent products only.
+    pairs are then formed inside each basket.  A basket with more than
+    ``split_items`` frequent products is split: its products are hashed into
+    parts, and each product meets one part at a time, so the pairs of one very
+    large order are spread over many join keys and tasks instead of one.
     """
     t = tables_from(spark, source)
     baskets = t["order_line"].select("order_id", "product_ref").distinct()
@@ -378,10 +383,20 @@ def product_pair_baskets(spark: SparkSession, source: Source, min_orders: int =
     per_product = baskets.groupBy("product_ref").agg(F.count(F.lit(1)).alias("orders_x"))
     frequent = per_product.where(F.col("orders_x") >= min_orders)
     kept = baskets.join(frequent.select("product_ref"), "product_ref", "left_semi")
-    a = kept.select("order_id", F.col("product_ref").alias("product_a"))
-    b = kept.select("order_id", F.col("product_ref").alias("product_b"))
+    parts = kept.groupBy("order_id").agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / split_items)).cast("int").alias("parts")
+    )
+    placed = kept.join(parts, "order_id").withColumn(
+        "part", F.pmod(F.xxhash64("product_ref"), F.col("parts")).cast("int")
+    )
+    a = placed.select(
+        "order_id",
+        F.col("product_ref").alias("product_a"),
+        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+    )
+    b = placed.select("order_id", "part", F.col("product_ref").alias("product_b"))
     pairs = (
-        a.join(b, "order_id")
+        a.join(b, ["order_id", "part"])
         .where(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("together"))

@@ -66,3 +66,31 @@ def test_sample_is_reproducible_and_sized(spark, sf_dir):
     full = tables_from(spark, sf_dir)["order_line"]
     extra = a.exceptAll(full).count()
     assert extra == 0
+
+
+def test_pairs_of_split_baskets_match_brute_force(spark):
+    import itertools
+    import random
+    from collections import Counter
+
+    from stockroom.sources.schema import SPECS
+
+    rnd = random.Random(5)
+    lines = []
+    for order_id in range(40):
+        size = 30 if order_id == 0 else rnd.randint(1, 6)
+        for product in rnd.sample(range(40), size):
+            lines.append((order_id, product, rnd.randint(1, 3)))
+    lines += lines[:5]  # repeated rows change nothing
+    t = {"order_line": spark.createDataFrame(lines, SPECS["order_line"].schema)}
+    baskets = {}
+    for o, p, _ in lines:
+        baskets.setdefault(o, set()).add(p)
+    single = Counter(p for b in baskets.values() for p in b)
+    together = Counter(pair for b in baskets.values() for pair in itertools.combinations(sorted(b), 2))
+    want = sorted((a, b, n) for (a, b), n in together.items() if n >= 2)
+    for split in (2000, 4):
+        got = od.product_pair_baskets(spark, t, min_orders=2, split_items=split).collect()
+        assert sorted((r.product_a, r.product_b, r.together) for r in got) == want
+        for r in got:
+            assert abs(r.lift - r.together * len(baskets) / (single[r.product_a] * single[r.product_b])) < 1e-9
