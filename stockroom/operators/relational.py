@@ -128,3 +128,35 @@ def rows_or_fallback(df: DataFrame, fallback: DataFrame) -> DataFrame:
     """
     found = df.limit(1).agg(F.count(F.lit(1))).scalar()
     return df.unionByName(fallback.where(found == 0))
+
+
+def split_self_join(
+    df: DataFrame,
+    keys: Sequence[str],
+    left: dict[str, str],
+    right: dict[str, str],
+    split_rows: int = 2000,
+) -> DataFrame:
+    """Every (left row, right row) pair of ``df`` within the same ``keys`` group.
+
+    ``left`` and ``right`` map columns of ``df`` to the names they take on
+    each side.  A group with more than ``split_rows`` rows is split: its right
+    rows are hashed into parts and each left row is repeated once per part,
+    so the group's pairs are spread over several join keys (and tasks) instead
+    of one.  Every pair still appears exactly once; small groups are not
+    repeated at all.
+    """
+    keys = list(keys)
+    parts = df.groupBy(*keys).agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / split_rows)).cast("int").alias("__parts")
+    )
+    placed = df.join(parts, keys).withColumn(
+        "__part", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("__parts")).cast("int")
+    )
+    a = placed.select(
+        *keys,
+        *[F.col(c).alias(n) for c, n in left.items()],
+        F.explode(F.sequence(F.lit(0), F.col("__parts") - 1)).alias("__part"),
+    )
+    b = placed.select(*keys, "__part", *[F.col(c).alias(n) for c, n in right.items()])
+    return a.join(b, [*keys, "__part"]).drop("__part")

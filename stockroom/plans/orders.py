@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.columns import as_date, days_between, month_start
-from stockroom.operators.relational import latest_version
+from stockroom.operators.relational import latest_version, split_self_join
 from stockroom.sources.tables import Source, tables_from
 
 CANCELLED = "Cancelada"
@@ -373,9 +373,8 @@ def product_pair_baskets(
     A pair can only reach ``min_orders`` if each product does on its own, so
     baskets are first cut down to those frequent products (an exact pruning);
     pairs are then formed inside each basket.  A basket with more than
-    ``split_items`` frequent products is split: its products are hashed into
-    parts, and each product meets one part at a time, so the pairs of one very
-    large order are spread over many join keys and tasks instead of one.
+    ``split_items`` frequent products is split over several join keys (see
+    :func:`split_self_join`), so one very large order does not land in one task.
     """
     t = tables_from(spark, source)
     baskets = t["order_line"].select("order_id", "product_ref").distinct()
@@ -383,20 +382,10 @@ def product_pair_baskets(
     per_product = baskets.groupBy("product_ref").agg(F.count(F.lit(1)).alias("orders_x"))
     frequent = per_product.where(F.col("orders_x") >= min_orders)
     kept = baskets.join(frequent.select("product_ref"), "product_ref", "left_semi")
-    parts = kept.groupBy("order_id").agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / split_items)).cast("int").alias("parts")
-    )
-    placed = kept.join(parts, "order_id").withColumn(
-        "part", F.pmod(F.xxhash64("product_ref"), F.col("parts")).cast("int")
-    )
-    a = placed.select(
-        "order_id",
-        F.col("product_ref").alias("product_a"),
-        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-    )
-    b = placed.select("order_id", "part", F.col("product_ref").alias("product_b"))
     pairs = (
-        a.join(b, ["order_id", "part"])
+        split_self_join(
+            kept, ["order_id"], {"product_ref": "product_a"}, {"product_ref": "product_b"}, split_items
+        )
         .where(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("together"))

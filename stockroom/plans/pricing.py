@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroom.operators.relational import split_self_join
 from stockroom.sources.tables import Source, tables_from
 
 EPOCH = dt.date(1970, 1, 1)
@@ -16,14 +17,18 @@ def _bucket(c: Column, width: int) -> Column:
     return F.floor(F.datediff(c, F.lit(EPOCH)) / width)
 
 
-def price_period_overlaps(spark: SparkSession, source: Source, bucket_days: int = 90) -> DataFrame:
+def price_period_overlaps(
+    spark: SparkSession, source: Source, bucket_days: int = 90, split_rows: int = 2000
+) -> DataFrame:
     """Pairs of price periods of one product sharing at least one day.
 
     A range join written as an equi-join: every period is listed under each
     ``bucket_days``-wide time bucket it covers, periods meet only within the
     same (product, bucket), and a pair is kept only in the bucket of its first
     shared day, so it is reported once.  Open periods are listed up to the
-    last start date in the table, beyond which no period can begin.
+    last start date in the table, beyond which no period can begin.  A
+    (product, bucket) with more than ``split_rows`` periods is spread over
+    several join keys (see :func:`split_self_join`).
     """
     t = tables_from(spark, source)
     valid = t["price_history"].where(
@@ -34,21 +39,17 @@ def price_period_overlaps(spark: SparkSession, source: Source, bucket_days: int
     listed = valid.withColumn(
         "bucket", F.explode(F.sequence(_bucket(F.col("start_date"), bucket_days), _bucket(upper, bucket_days)))
     )
-    a = listed.select(
-        "product_ref", "bucket",
-        F.col("history_id").alias("history_id_a"),
-        F.col("start_date").alias("sa"), F.col("end_date").alias("ea"),
-    )
-    b = listed.select(
-        "product_ref", "bucket",
-        F.col("history_id").alias("history_id_b"),
-        F.col("start_date").alias("sb"), F.col("end_date").alias("eb"),
-    )
     first_shared = F.greatest("sa", "sb")
     last_shared = F.least("ea", "eb")
+    pairs = split_self_join(
+        listed,
+        ["product_ref", "bucket"],
+        {"history_id": "history_id_a", "start_date": "sa", "end_date": "ea"},
+        {"history_id": "history_id_b", "start_date": "sb", "end_date": "eb"},
+        split_rows,
+    )
     return (
-        a.join(b, ["product_ref", "bucket"])
-        .where(
+        pairs.where(
             (F.col("history_id_a") < F.col("history_id_b"))
             & (F.col("ea").isNull() | (F.col("sb") <= F.col("ea")))
             & (F.col("eb").isNull() | (F.col("sa") <= F.col("eb")))

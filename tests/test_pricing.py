@@ -34,5 +34,7 @@ def test_overlap_edge_cases(spark):
         (6, 8, Decimal("1"), d(2020, 1, 2), d(2020, 3, 1)),  # adjacent, no shared day
     ]
     t = {"price_history": spark.createDataFrame(rows, SPECS["price_history"].schema)}
-    got = sorted(rows_of_spark(pr.price_period_overlaps(spark, t, bucket_days=30)))
-    assert got == [(7, 1, 2, 1), (7, 2, 3, None)]
+    # split_rows=1 forces every (product, bucket) group to be spread over parts.
+    for split_rows in (2000, 1):
+        got = sorted(rows_of_spark(pr.price_period_overlaps(spark, t, bucket_days=30, split_rows=split_rows)))
+        assert got == [(7, 1, 2, 1), (7, 2, 3, None)]
