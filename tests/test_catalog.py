@@ -41,7 +41,7 @@ def test_create_load_and_drop(spark):
     )
     assert catalog.load_rows(spark, db, "warehouse", sites.where("warehouse_id = 1")) == 0
     assert catalog.load_rows(spark, db, "employee", staff) == 0
-    # The order's customer is not stored yet: the reference breaks.
+    # The order's customer is not stored yet: its customer_id foreign key breaks.
     assert catalog.load_rows(spark, db, "sales_order", orders) == 1
     buyers = spark.createDataFrame(
         [(5, "Buyer", None, None, None, None, None, 1)], SPECS["customer"].schema
