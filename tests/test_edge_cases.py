@@ -163,3 +163,21 @@ def test_truncated_mean_rounds_toward_zero(spark):
     )
     got = dict(df.groupBy("g").agg(truncated_mean("v").alias("m")).select("g", "m").collect())
     assert got == {"a": -3, "b": 3, "c": None, "d": 1}
+
+
+def test_split_self_join_forms_every_pair_once(spark):
+    import random
+    from collections import Counter
+
+    from stockroom.operators.relational import split_self_join
+
+    rnd = random.Random(3)
+    rows = [(g, rnd.randint(0, 9)) for g in (1, 1, 1, 2) for _ in range(rnd.randint(1, 12))]
+    rows += rows[:3]  # duplicate rows pair as separate rows
+    df = spark.createDataFrame(rows, "g int, v int")
+    want = Counter((g, a, b) for g, a in rows for h, b in rows if g == h)
+    for split_rows in (2000, 3, 1):
+        got = Counter(
+            tuple(r) for r in split_self_join(df, ["g"], {"v": "a"}, {"v": "b"}, split_rows).collect()
+        )
+        assert got == want
