@@ -1,0 +1 @@
+"""Column expressions shared by the jobs (time text, day lags, truncated means, key text)."""

@@ -1,0 +1 @@
+"""Relational and ordered building blocks composed from DataFrame operations."""

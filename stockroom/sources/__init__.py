@@ -1,0 +1 @@
+"""Reading raw tables, the declared table specs, and catalog tables."""
