@@ -64,3 +64,36 @@ def test_forecast_matches_brute_force(spark, sf_dir):
             break
     assert checked > 0
     assert len(got) == recent.groupby(["product_ref", "warehouse_id"]).ngroups
+
+
+def test_forecast_fills_gaps_and_floors_at_zero(spark):
+    import datetime as dt
+
+    from stockroom.sources.schema import SPECS
+
+    staff = [(1, "C1", "Ana", None, "T", None, "Vendedor", dt.date(1990, 1, 1), 7, None, 1)]
+    orders, lines = [], []
+    # Product 1 sells 10, (nothing), 30 in three months: a gap month counts as 0.
+    # Product 2 falls 9, 5, 1: the trend would go negative and is floored at 0.
+    months = [dt.date(2020, 1, 5), dt.date(2020, 2, 5), dt.date(2020, 3, 5)]
+    for i, (day, q1, q2) in enumerate(zip(months, [10, None, 30], [9, 5, 1])):
+        orders.append((i, day, 1, 1, "Processada", dt.datetime.combine(day, dt.time())))
+        if q1 is not None:
+            lines.append((i, 1, q1))
+        lines.append((i, 2, q2))
+    lines.append((0, 3, -4))  # a negative line is summed as given
+    t = {
+        "employee": spark.createDataFrame(staff, SPECS["employee"].schema),
+        "sales_order": spark.createDataFrame(orders, SPECS["sales_order"].schema),
+        "order_line": spark.createDataFrame(lines, SPECS["order_line"].schema),
+    }
+    got = {r.product_ref: r for r in md.monthly_demand_forecast(spark, t, history_months=3).collect()}
+    series = {1: [10.0, 0.0, 30.0], 2: [9.0, 5.0, 1.0], 3: [-4.0, 0.0, 0.0]}
+    assert set(got) == set(series)
+    for product, y in series.items():
+        slope, intercept = np.polyfit(np.arange(3), np.array(y), 1)
+        assert abs(got[product].forecast_units - max(0.0, intercept + slope * 3)) < 1e-9
+        assert abs(got[product].trend_per_month - slope) < 1e-9
+        assert got[product].warehouse_id == 7 and got[product].forecast_month == dt.date(2020, 4, 1)
+    assert got[1].last_month_units == 30
+    assert got[2].forecast_units == 0.0
