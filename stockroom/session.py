@@ -3,8 +3,7 @@
 Jobs that must write intermediate or final tables (loads, streams, lineage
 cuts) put them under the folder the cluster names in ``spark.checkpoint.dir``,
 which on a cluster is shared storage every executor can reach.  Only when the
-session names none, as in a local test run, is a fresh local folder chosen and
-recorded in the session.
+session names none, as in a local test run, is a fresh local folder chosen.
 """
 
 from __future__ import annotations
@@ -53,13 +52,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, choosing a local one if unset."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session.
+
+    A local session without one gets a fresh local folder; a cluster session
+    must name one that all executors share.
+    """
+    context = spark.sparkContext
+    root = context.getConf().get(CHECKPOINT_DIR_KEY) or context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError(f"Set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="stockroom-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
