@@ -15,17 +15,16 @@ first passes over windows with too few; it never drops a match.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stockroom.llm.characters import character_table, code_points
 from stockroom.session import checkpoint_root
 from stockroom.sources.tables import read_table
 
@@ -36,20 +35,33 @@ MOST_BITS = BLOCKS - 1
 #: The filter has 32 bits for every item shingle, up to 16 MB in all.
 FILTER_BITS = (12, 27)
 
-_WORD = re.compile(r"\w+")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_FACTOR), -1, 1 << 64))
 
 
-def shingles(text: str) -> np.ndarray:
-    """Hashes of all runs of five words, in order; words are compared in lower case."""
-    digest = xxhash.xxh64_intdigest
-    words = np.array([digest(word.lower()) for word in _WORD.findall(text)], np.uint64)
+def word_character(character: str) -> bool:
+    return character.isalnum() or character == "_"
+
+
+def shingles(text: str, in_words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all runs of five words, in order, with their starts and ends in the text.
+
+    Words are runs of letters, digits and underscores in lower case.  All words
+    are hashed at once: a word's part of a running polynomial, moved to the start.
+    """
+    codes = code_points(text)
+    edges = np.flatnonzero(np.diff(in_words[codes].astype(np.int8), prepend=0, append=0))
+    starts, ends = edges[::2], edges[1::2]
+    powers = np.multiply.accumulate(np.full(len(codes) + 1, _FACTOR))
+    moves = np.multiply.accumulate(np.full(len(codes) + 1, _INVERSE))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes * powers[:-1], dtype=np.uint64)))
+    words = (sums[ends] - sums[starts]) * moves[starts]
     count = max(0, len(words) - SHINGLE_WORDS + 1)
     hashed = np.zeros(count, np.uint64)
     for shift in range(SHINGLE_WORDS):
         hashed = (hashed ^ words[shift : shift + count]) * _FACTOR
         hashed ^= hashed >> np.uint64(31)
-    return hashed
+    return hashed, starts[:count], ends[SHINGLE_WORDS - 1 :]
 
 
 def simhash(hashes: np.ndarray) -> int:
@@ -81,7 +93,10 @@ def find_benchmark_items(
     reported once.  Only the named columns are read.
     """
     checkpoint_root(docs.sparkSession)
-    listed = F.udf(lambda text: shingles(text).view(np.int64).tolist(), T.ArrayType(T.LongType()))
+    in_words = character_table(word_character)
+    listed = F.udf(
+        lambda text: shingles(text, in_words)[0].view(np.int64).tolist(), T.ArrayType(T.LongType())
+    )
     known = (
         items.where("text is not null and item_id is not null")
         .select("item_id", listed("text").alias("grams"))
@@ -109,12 +124,12 @@ def find_benchmark_items(
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text in zip(*(column.to_pylist() for column in batch.columns)):
-                grams, places, rows = shingles(text), None, []
-                for start, size in likely(grams):
-                    places = places or [word.span() for word in _WORD.finditer(text)]
-                    inside = grams[start : start + size]
-                    ends = places[start][0], places[start + size + SHINGLE_WORDS - 2][1]
-                    rows.append((doc, *ends, simhash(inside), inside.view(np.int64).tolist()))
+                grams, starts, ends = shingles(text, in_words)
+                rows = []
+                for at, size in likely(grams):
+                    inside = grams[at : at + size]
+                    place = int(starts[at]), int(ends[at + size - 1])
+                    rows.append((doc, *place, simhash(inside), inside.view(np.int64).tolist()))
                 for first in range(0, len(rows), 1000):
                     columns = zip(*rows[first : first + 1000])
                     yield pa.record_batch(

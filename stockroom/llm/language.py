@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stockroom.llm.characters import character_table, code_points
 from stockroom.sources.tables import read_table
 
 #: Letter sequences are told apart by a hash of so many bits.
@@ -35,18 +36,13 @@ class LanguageModel:
     weights: np.ndarray
 
 
-def _letters() -> np.ndarray:
-    """Which code points are letters; built once and sent along, as it takes a while."""
-    return np.array([chr(code).isalpha() for code in range(0x110000)])
-
-
 def letter_grams(text: str, letters: np.ndarray) -> np.ndarray | None:
     """Which hashed letter sequences occur in a text; None if it has no letter.
 
     Runs of anything but letters count as one blank, so word starts and ends
     are part of the sequences.
     """
-    codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+    codes = code_points(text)
     codes = np.where(letters[codes], codes, 0).astype(np.uint64)
     codes = codes[(codes > 0) | np.append(True, codes[:-1] > 0)]
     if not codes.any():
@@ -78,7 +74,7 @@ def fit(
     )
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)
 
-    letters = _letters()
+    letters = character_table(str.isalpha)
 
     def packed(text: str) -> bytes | None:
         grams = letter_grams(text, letters)
@@ -91,10 +87,12 @@ def fit(
     languages = sorted({row["lang"] for row in rows})
     if not rows:
         return LanguageModel([], np.zeros(0, int), np.zeros((0, 0)), np.zeros((0, 0)))
-    present = np.unpackbits(np.array([np.frombuffer(r["bits"], np.uint8) for r in rows]), axis=1)
-    present = present.astype(np.float32) / np.sqrt(present.sum(axis=1, keepdims=True))
+    bits = np.array([np.frombuffer(row["bits"], np.uint8) for row in rows])
+    grams = np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(bits[:landmarks])))
+    norms = np.sqrt(np.bitwise_count(bits).sum(axis=1, keepdims=True))
+    # Only sequences that occur in a landmark can count.
+    present = np.array([np.unpackbits(row)[grams] for row in bits], np.float32) / norms
     marks = present[:landmarks]
-    grams = np.flatnonzero(marks.any(axis=0))
 
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
     whiten = vectors / np.sqrt(np.maximum(values, 1e-6))
@@ -102,7 +100,7 @@ def fit(
     target = np.array([[row["lang"] == lang for lang in languages] for row in rows], float)
     gram = features.T @ features + ridge * len(rows) * np.eye(len(marks))
     weights = whiten @ np.linalg.solve(gram, features.T @ target)
-    return LanguageModel(languages, grams, marks[:, grams].T.copy(), weights.astype(np.float32))
+    return LanguageModel(languages, grams, marks.T.astype(np.float32), weights.astype(np.float32))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -116,7 +114,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     at = kept.columns.index(text_col)
     schema = T.StructType([*kept.schema, *T._parse_datatype_string("lang_pred string, score double")])
 
-    letters = _letters()
+    letters = character_table(str.isalpha)
 
     def score(texts: list[str | None]) -> tuple[list[str], list[float]]:
         found = [None if text is None else letter_grams(text, letters) for text in texts]
