@@ -32,7 +32,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BLOCKS = 16
 MOST_BITS = BLOCKS - 1
-#: The filter has 32 bits for every item shingle, up to 16 MB in all.
+#: The filter has 64 bits for every item shingle, up to 16 MB in all.
 FILTER_BITS = (12, 27)
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -107,19 +107,21 @@ def find_benchmark_items(
     bits, present = _shingle_filter(known)
     least = {size: math.ceil(2 * similarity * size / (1 + similarity) - 1e-9) for size in sizes}
 
+    def listed_at(grams: np.ndarray, size: int) -> np.ndarray:
+        cell = filter_cells(grams, size, bits)
+        return (present[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
     def likely(grams: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Start and size of the windows with enough shingles of some item."""
-        cell = grams >> np.uint64(64 - bits)
-        known_here = present[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8) & 1
-        total = int(known_here.sum())
-        if not total:
-            return
-        before = np.concatenate(([0], np.cumsum(known_here, dtype=np.int64)))
+        """Start and size of the windows with enough shingles of items of that size."""
+        hits = np.flatnonzero(listed_at(grams, 0))
         for size in sizes:
-            if size > len(grams) or least[size] > total:
+            if size > len(grams) or least[size] > len(hits):
                 break
-            for start in np.flatnonzero(before[size:] - before[:-size] >= least[size]):
-                yield int(start), size
+            own = hits[listed_at(grams[hits], size)]
+            if len(own) >= least[size]:
+                before = np.cumsum(np.bincount(own + 1, minlength=len(grams) + 1))
+                for start in np.flatnonzero(before[size:] - before[:-size] >= least[size]):
+                    yield int(start), size
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,13 +183,22 @@ def find_benchmark_items(
     )
 
 
+def filter_cells(grams: np.ndarray, size: int, bits: int) -> np.ndarray:
+    """Where the filter notes shingles as part of an item of a size, or of any item (0)."""
+    return ((grams ^ np.uint64(size)) * _FACTOR) >> np.uint64(64 - bits)
+
+
 def _shingle_filter(known: DataFrame) -> tuple[int, np.ndarray]:
     """Number of hash bits, and a bit set of all item shingles by those bits."""
     count = known.agg(F.sum(F.size("grams"))).first()[0] or 0
-    bits = min(max(FILTER_BITS[0], (32 * count).bit_length()), FILTER_BITS[1])
-    cells = known.select(F.explode("grams").alias("gram")).select(
-        F.shiftrightunsigned("gram", 64 - bits).alias("cell")
-    )
+    bits = min(max(FILTER_BITS[0], (64 * count).bit_length()), FILTER_BITS[1])
+
+    def noted(grams):
+        hashed = np.array(grams, np.int64).view(np.uint64)
+        both = [filter_cells(hashed, size, bits) for size in (0, len(grams))]
+        return np.concatenate(both).astype(np.int64).tolist()
+
+    cells = known.select(F.explode(F.udf(noted, T.ArrayType(T.LongType()))("grams")).alias("cell"))
     bit = F.call_function("shiftleft", F.lit(1), F.col("cell").bitwiseAND(F.lit(7)).cast("int"))
     rows = cells.groupBy(F.shiftright("cell", 3).alias("byte")).agg(F.bit_or(bit).alias("bits"))
     present = np.zeros(1 << (bits - 3), np.uint8)
