@@ -9,8 +9,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A time of day as text: H:MM, HH:MM or HH:MM:SS, minutes and seconds two digits each.
 TIME_OF_DAY_PATTERN = r"^(?:([0-9]{1,2}):([0-5][0-9])|([0-9]{2}):([0-5][0-9]):([0-5][0-9]))$"
@@ -47,6 +48,13 @@ def time_text_seconds(c: str | Column) -> Column:
     return F.when(matched & (hour <= 23), hour * 3600 + minute * 60 + second).cast("int")
 
 
+def time_seconds(df: DataFrame, name: str) -> Column:
+    """Seconds since midnight of a time column, held as text or, once loaded, as seconds."""
+    if isinstance(df.schema[name].dataType, T.StringType):
+        return time_text_seconds(name)
+    return F.col(name)
+
+
 def invalid_time_text(c: str | Column) -> Column:
     """True when the text is present but is not a valid time of day."""
     return col(c).isNotNull() & time_text_seconds(c).isNull()

@@ -569,9 +569,9 @@ LEFT JOIN so ON so.warehouse_id = w.warehouse_id
 def stock_rebalancing_plan(spark: SparkSession, source: Source) -> DataFrame:
     """Transfers between warehouses that bring every product to its minimum.
 
-    Per product, a warehouse below its minimum needs the difference and a
-    warehouse above it (a warehouse with no listed minimum has a minimum of 0)
-    can spare the excess.  Every unit moved ends a shortfall, so the fewest
+    Per product, a warehouse below its listed minimum needs the difference, and
+    any warehouse can spare what it holds above the larger of 0 and its minimum,
+    so nobody sends more than is there.  Every unit moved ends a shortfall, so the fewest
     units moved is ``min(total spare, total need)`` per product; this plan
     moves exactly that.  Spare and need are laid out as consecutive intervals
     on one line per product (largest first) and matched where the intervals
@@ -584,12 +584,17 @@ def stock_rebalancing_plan(spark: SparkSession, source: Source) -> DataFrame:
     held = warehouse_stock(t["zone_stock"], t["physical_zone"]).select(
         "warehouse_id", "product_ref", "units"
     )
+    on_hand = F.coalesce("units", F.lit(0))
+    kept = F.greatest(F.coalesce("min_stock", F.lit(0)), F.lit(0))
     balance = (
         held.join(stock_minimums(t["stock_minimum"]), ["warehouse_id", "product_ref"], "full")
         .select(
             "warehouse_id",
             "product_ref",
-            (F.coalesce("units", F.lit(0)) - F.coalesce("min_stock", F.lit(0))).alias("excess"),
+            F.when(on_hand > kept, on_hand - kept)
+            .when(on_hand < F.col("min_stock"), on_hand - F.col("min_stock"))
+            .otherwise(0)
+            .alias("excess"),
         )
         .where(F.col("excess") != 0)
     )

@@ -2,21 +2,23 @@
 
 Layout under a target folder (shared storage on a cluster)::
 
-    typed/<table>/batch=<id>/        accepted rows, stored types
-    quarantine/<table>/batch=<id>/   rejected rows with their reasons
-    _commits/<table>-<id>/           one JSON record per finished (table, batch)
-
-A batch is visible only once its commit record exists.  Writing a batch
-overwrites that batch's folders, so a rerun after a stop replaces whatever a
-killed attempt left behind, and a committed batch is skipped on rerun.  Each
-(table, batch) is therefore stored exactly once however often a load runs.
+    typed/<table>/batch=<attempt>/        accepted rows, stored types
+    quarantine/<table>/batch=<attempt>/   rejected rows with their reasons
+    _commits/<table>-<batch>/             one JSON record per finished (table, batch)
+
+A batch is the input files that no earlier batch of the table held, or, for
+DataFrames, what the caller names so.  Each attempt writes folders of its own,
+which count only once a commit record names them, so what a killed attempt left
+behind is never read and each batch is stored exactly once however often a load
+runs.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import threading
+import uuid
+from collections import ChainMap
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -35,16 +37,28 @@ COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
         T.StructField("batch", T.StringType()),
+        T.StructField("attempt", T.StringType()),
+        T.StructField("files", T.ArrayType(T.StringType())),
         T.StructField("accepted", T.LongType()),
         T.StructField("quarantined", T.LongType()),
     ]
 )
 
 
-def batch_id_for(source: Source, name: str) -> str:
-    """A stable batch id for a table of a source folder (a mapping source uses one fixed id)."""
-    text = f"{source}/{name}" if isinstance(source, str) else f"frames/{name}"
-    return hashlib.sha1(text.encode()).hexdigest()[:16]
+#: Names an input file and its state.
+INPUT_FILE = (
+    "concat_ws(' ', _metadata.file_path, _metadata.file_size, unix_micros(_metadata.file_modification_time))"
+)
+
+
+def _or_none(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` gives, or None if its folder does not exist yet."""
+    try:
+        return read()
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 class TableStore:
@@ -53,59 +67,61 @@ class TableStore:
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
         self.target = target.rstrip("/")
-        self._done: set[tuple[str, str]] | None = None
-        self._lock = threading.Lock()
 
-    def _path(self, kind: str, name: str, batch: str | None = None) -> str:
-        base = f"{self.target}/{kind}/{name}"
-        return base if batch is None else f"{base}/batch={batch}"
+    def commits(self, name: str) -> DataFrame:
+        """Records of the finished batches of one table."""
+        found = _or_none(lambda: self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.target}/_commits/{name}-*"))
+        return found if found is not None else self.spark.createDataFrame([], COMMIT_SCHEMA)
 
-    def commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.target}/_commits/*")
-        except AnalysisException:
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+    def incoming(
+        self, t: Mapping, source: Source, name: str, batch: str | None = None
+    ) -> tuple[str | None, list[str], DataFrame]:
+        """What is still to be loaded of a table: the batch's id, its files and its rows.
 
-    def committed_batches(self, refresh: bool = False) -> set[tuple[str, str]]:
-        """(table, batch) pairs already complete; a handful of rows per load.
-
-        Read once per store object (or again with ``refresh``) and kept up to
-        date by :meth:`commit`.
+        The id is None if nothing is new.  Only the names of new files come to
+        the driver, which lists them for reading anyway.
         """
-        with self._lock:
-            if self._done is None or refresh:
-                rows = self.commits().select("table_name", "batch").collect()
-                self._done = {(r.table_name, r.batch) for r in rows}
-            return set(self._done)
-
-    def write_batch(self, name: str, batch: str, typed: DataFrame, rejected: DataFrame | None) -> None:
-        """Write (or overwrite) one batch's rows; not visible until :meth:`commit`."""
-        typed.write.mode("overwrite").parquet(self._path("typed", name, batch))
+        done = self.commits(name)
+        if not isinstance(source, str):
+            if batch is None:
+                raise ValueError("Name the batch when loading DataFrames")
+            return (batch if done.where(F.col("batch") == batch).isEmpty() else None), [], t[name]
+        rows = t[name].select("*", F.expr(INPUT_FILE).alias("__file"))
+        fresh = rows.join(done.select(F.explode("files").alias("__file")), "__file", "left_anti")
+        files = sorted(row[0] for row in fresh.select("__file").distinct().collect())
+        found = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16] if files else None
+        return found, files, fresh.drop("__file")
+
+    def write_batch(self, name: str, typed: DataFrame, rejected: DataFrame | None) -> str:
+        """Write one batch's rows; they count once :meth:`commit` gets the returned attempt."""
+        attempt = f"a{uuid.uuid4().hex}"
+        typed.write.parquet(f"{self.target}/typed/{name}/batch={attempt}")
         if rejected is not None:
-            rejected.write.mode("overwrite").parquet(self._path("quarantine", name, batch))
-
-    def commit(self, name: str, batch: str, accepted: int, quarantined: int) -> None:
-        record = self.spark.createDataFrame([(name, batch, accepted, quarantined)], COMMIT_SCHEMA)
-        # One record folder per (table, batch): concurrent commits never share
-        # a folder, and committing the same batch again rewrites the same record.
+            rejected.write.parquet(f"{self.target}/quarantine/{name}/batch={attempt}")
+        return attempt
+
+    def commit(
+        self, name: str, batch: str, attempt: str, files: list[str], accepted: int, quarantined: int
+    ) -> None:
+        record = self.spark.createDataFrame(
+            [(name, batch, attempt, files, accepted, quarantined)], COMMIT_SCHEMA
+        )
+        # One folder per (table, batch): a batch committed again replaces its record.
         record.coalesce(1).write.mode("overwrite").json(f"{self.target}/_commits/{name}-{batch}")
-        with self._lock:
-            if self._done is not None:
-                self._done.add((name, batch))
 
-    def _read(self, kind: str, name: str, schema: T.StructType, refresh: bool) -> DataFrame:
-        batches = [b for t, b in self.committed_batches(refresh) if t == name]
-        if not batches:
+    def _read(self, kind: str, name: str, schema: T.StructType) -> DataFrame:
+        stored = T.StructType([*schema, T.StructField("batch", T.StringType())])
+        rows = _or_none(lambda: self.spark.read.schema(stored).parquet(f"{self.target}/{kind}/{name}"))
+        if rows is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(
-            *[self._path(kind, name, b) for b in batches]
-        )
+        done = self.commits(name).select(F.col("attempt").alias("batch"))
+        return rows.join(done, "batch", "left_semi").select(*schema.names)
 
-    def typed(self, name: str, refresh: bool = True) -> DataFrame:
+    def typed(self, name: str) -> DataFrame:
         """Committed rows of a typed table."""
-        return self._read("typed", name, SPECS[name].typed_schema, refresh)
+        return self._read("typed", name, SPECS[name].typed_schema)
 
-    def quarantine(self, name: str, refresh: bool = True) -> DataFrame:
+    def quarantine(self, name: str) -> DataFrame:
         """Committed rejected rows of a table, with their key text and reasons."""
         spec = SPECS[name]
         schema = T.StructType(
@@ -115,15 +131,11 @@ class TableStore:
                 T.StructField("reasons", T.ArrayType(T.StringType())),
             ]
         )
-        return self._read("quarantine", name, schema, refresh)
+        return self._read("quarantine", name, schema)
 
     def stored(self) -> dict[str, DataFrame]:
         """Committed typed rows of every table, in raw column types for key checks."""
-        self.committed_batches(refresh=True)
-        frames = {}
-        for name in LOAD_ORDER:
-            frames[name] = self.typed(name, refresh=False).select(*SPECS[name].key, *SPECS[name].unique)
-        return frames
+        return {name: self.typed(name).select(*SPECS[name].key, *SPECS[name].unique) for name in LOAD_ORDER}
 
 
 def for_each_table(names: Iterable[str], work: Callable[[str], object], parallel: int = 8) -> list:
@@ -143,33 +155,33 @@ def load_tables(
     target: str | None = None,
     tables: Iterable[str] = LOAD_ORDER,
     today: dt.date | None = None,
+    batch: str | None = None,
 ) -> DataFrame:
-    """Validate each raw table as one batch; append it whole only if it breaks no rule.
+    """Validate the new rows of each table as one batch; append it whole only if it breaks no rule.
 
-    Keys are checked across the incoming batch and the rows already stored in
-    ``target``; the decision for one table does not depend on its parents'.
-    Returns one row per table: rows_in, violations, rows_written.
+    From a folder, a batch is the files not yet loaded into ``target``; for
+    DataFrames, ``batch`` names it.  Keys are checked across the batch and the
+    rows already stored; the decision for one table does not depend on its
+    parents'.  Returns one row per table: rows_in, violations, rows_written.
     """
     t = tables_from(spark, source)
     store = TableStore(spark, target or work_dir(spark, "load"))
     stored = store.stored()
-    done = store.committed_batches()
 
     def load_one(name: str) -> tuple:
         spec = SPECS[name]
-        batch = batch_id_for(source, name)
-        checked = annotate(t, name, stored, today)
+        found, files, rows = store.incoming(t, source, name, batch)
+        if found is None:
+            return (name, 0, 0, 0)
+        checked = annotate(ChainMap({name: rows}, t), name, stored, today).persist()
         rows_in, violations = checked.agg(
             F.count(F.lit(1)), F.coalesce(F.sum(F.size("reasons")), F.lit(0))
         ).first()
-        written = 0
         if violations == 0:
-            if (name, batch) not in done:
-                typed = conform(apply_defaults(t[name], spec, today), spec)
-                store.write_batch(name, batch, typed, None)
-                store.commit(name, batch, rows_in, 0)
-            written = rows_in
-        return (name, int(rows_in), int(violations), int(written))
+            attempt = store.write_batch(name, conform(checked.select(*spec.column_names), spec), None)
+            store.commit(name, found, attempt, files, rows_in, 0)
+        checked.unpersist()
+        return (name, int(rows_in), int(violations), int(rows_in) if violations == 0 else 0)
 
     results = for_each_table(tables, load_one)
     schema = "table_name string, rows_in bigint, violations bigint, rows_written bigint"
@@ -182,42 +194,45 @@ def quarantine_load(
     target: str | None = None,
     tables: Iterable[str] = LOAD_ORDER,
     today: dt.date | None = None,
+    batch: str | None = None,
 ) -> DataFrame:
-    """Load rule-abiding rows to typed tables and the rest, with reasons, to quarantine.
+    """Load rule-abiding new rows to typed tables and the rest, with reasons, to quarantine.
 
-    Rules are checked over the raw batch (foreign keys against the parent's raw
-    rows, accepted or not).  Committed batches are skipped, so a rerun after a
-    stop completes the load without writing any row twice.  Returns one row per
-    stored row, read back from the target: table_name, row_key, accepted, reasons.
+    Keys are checked across the batch and the rows already stored, references
+    against the parent's raw rows, accepted or not.  What ``target`` holds
+    already is skipped, so a rerun after a stop completes the load without
+    writing any row twice.  Returns one row per stored row, read back from the
+    target: table_name, row_key, accepted, reasons.
     """
     t = tables_from(spark, source)
     store = TableStore(spark, target or work_dir(spark, "quarantine"))
-    run_quarantine(store, t, source, tables, today)
+    run_quarantine(store, t, source, tables, today, batch)
     return stored_rows(store)
 
 
-def run_quarantine(store: TableStore, t: Mapping, source: Source, tables, today=None) -> None:
-    """Quarantine-load every table whose batch is not yet committed, tables side by side."""
-    done = store.committed_batches()
+def run_quarantine(
+    store: TableStore, t: Mapping, source: Source, tables, today=None, batch: str | None = None
+) -> None:
+    """Quarantine-load what is new in every table, tables side by side."""
+    stored = store.stored()
 
     def load_one(name: str) -> None:
-        batch = batch_id_for(source, name)
-        if (name, batch) in done:
+        found, files, rows = store.incoming(t, source, name, batch)
+        if found is None:
             return
         spec = SPECS[name]
-        checked = annotate(t, name, None, today).persist()
+        checked = annotate(ChainMap({name: rows}, t), name, stored, today).persist()
         good = checked.where(F.size("reasons") == 0)
         bad = checked.where(F.size("reasons") > 0)
-        store.write_batch(
+        attempt = store.write_batch(
             name,
-            batch,
             conform(good.select(*spec.column_names), spec),
             bad.select(*spec.column_names, "row_key", "reasons"),
         )
         counts = checked.agg(
             F.count(F.when(F.size("reasons") == 0, 1)), F.count(F.when(F.size("reasons") > 0, 1))
         ).first()
-        store.commit(name, batch, int(counts[0]), int(counts[1]))
+        store.commit(name, found, attempt, files, int(counts[0]), int(counts[1]))
         checked.unpersist()
 
     for_each_table(tables, load_one)
@@ -225,12 +240,11 @@ def run_quarantine(store: TableStore, t: Mapping, source: Source, tables, today=
 
 def stored_rows(store: TableStore, tables: Iterable[str] = LOAD_ORDER) -> DataFrame:
     """Every committed row of the typed and quarantine tables, with key text and reasons."""
-    store.committed_batches(refresh=True)
     frames = []
     for name in tables:
         spec = SPECS[name]
         frames.append(
-            store.typed(name, refresh=False).select(
+            store.typed(name).select(
                 F.lit(name).alias("table_name"),
                 key_text(spec.key).alias("row_key"),
                 F.lit(True).alias("accepted"),
@@ -238,7 +252,7 @@ def stored_rows(store: TableStore, tables: Iterable[str] = LOAD_ORDER) -> DataFr
             )
         )
         frames.append(
-            store.quarantine(name, refresh=False).select(
+            store.quarantine(name).select(
                 F.lit(name).alias("table_name"), "row_key", F.lit(False).alias("accepted"), "reasons"
             )
         )
@@ -276,7 +290,7 @@ def resume_load(
     """Run (or rerun) the quarantine load into ``target`` and report stored row counts.
 
     Tables and batches already committed in ``target`` are left unchanged;
-    a batch a stopped run left half-written is replaced.
+    what a stopped run left half-written is never read.
     """
     t = tables_from(spark, source)
     store = TableStore(spark, target or work_dir(spark, "quarantine"))

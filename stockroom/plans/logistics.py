@@ -17,7 +17,7 @@ from stockroom.functions.columns import (
     as_date,
     days_between,
     month_start,
-    time_text_seconds,
+    time_seconds,
     truncated_ratio,
 )
 from stockroom.plans.orders import CURRENT_ORDERS_CTE, current_orders
@@ -170,7 +170,7 @@ def late_morning_dispatches(
     t = tables_from(spark, source)
     notes = t["dispatch_note"].where(
         F.col("creation_date").between(F.lit(as_date(start)), F.lit(as_date(end)))
-        & (time_text_seconds("creation_time") < before_hour * 3600)
+        & (time_seconds(t["dispatch_note"], "creation_time") < before_hour * 3600)
     )
     return (
         dispatch_pairs(notes, t["sales_order"])

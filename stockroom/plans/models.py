@@ -138,47 +138,49 @@ def monthly_series(t) -> DataFrame:
     )
 
 
-def monthly_demand_forecast(spark: SparkSession, source: Source, history_months: int = 12) -> DataFrame:
-    """Next month's units per product and warehouse from a linear trend of recent months.
+def monthly_demand_forecast(
+    spark: SparkSession, source: Source, half_life_months: float = 24
+) -> DataFrame:
+    """Next month's units per product and warehouse from the whole order history.
 
-    The forecast month follows the last month with any order.  Each series is
-    fitted by least squares over the last ``history_months`` months, months
-    without orders counting as 0; the forecast is the trend's value for the
-    next month, floored at 0.  Series with no units in the window are left out.
+    The forecast month follows the last month with any order.  A series'
+    forecast is the mean of all months since the first month with any order, in
+    which a month counts half as much as one ``half_life_months`` later; months
+    without orders count as 0, so they add nothing to the sums and need no rows.
+    Every series with an order has a forecast, floored at 0.
 
     Columns: product_ref, warehouse_id, forecast_month, forecast_units,
-    trend_per_month, window_mean, last_month_units.
+    monthly_mean, last_month_units.
     """
-    t = tables_from(spark, source)
-    series = monthly_series(t)
-    last = series.agg(F.max("month_start")).scalar()
-    first = F.add_months(last, -(history_months - 1))
-    recent = series.where(F.col("month_start") >= first)
-    keys = recent.select("product_ref", "warehouse_id").distinct()
-    # Every series gets all months of the window (zero when absent): at most
-    # ``history_months`` rows per series, generated in place.
-    grid = keys.select(
-        "product_ref",
-        "warehouse_id",
-        F.explode(F.sequence(F.lit(0), F.lit(history_months - 1))).alias("t"),
-    ).withColumn("month_start", F.add_months(first, F.col("t")))
-    filled = grid.join(recent, ["product_ref", "warehouse_id", "month_start"], "left").withColumn(
-        "units", F.coalesce("units", F.lit(0)).cast("double")
+    month = F.year("month_start") * 12 + F.month("month_start")
+    # Weights relative to a fixed month keep within range for centuries.
+    weight = F.pow(F.lit(2.0), (month - 24000) / half_life_months)
+    sums = (
+        monthly_series(tables_from(spark, source))
+        .groupBy("product_ref", "warehouse_id")
+        .agg(
+            F.sum("units").alias("total"),
+            F.sum(F.col("units") * weight).alias("weighted"),
+            F.min(month).alias("first"),
+            F.max(month).alias("last"),
+            F.max_by("units", month).alias("last_units"),
+            F.max("month_start").alias("last_start"),
+        )
     )
-    fit = filled.groupBy("product_ref", "warehouse_id").agg(
-        F.regr_slope("units", "t").alias("slope"),
-        F.regr_intercept("units", "t").alias("intercept"),
-        F.avg("units").alias("window_mean"),
-        F.max_by("units", "t").alias("last_month_units"),
+    span = sums.agg(F.struct(F.min("first").alias("first"), F.max("last").alias("last"), F.max("last_start").alias("start")))
+    with_span = sums.withColumn("span", span.scalar())
+    first, last = F.col("span.first"), F.col("span.last")
+    step = 2.0 ** (1 / half_life_months)
+    all_weights = (
+        F.pow(F.lit(2.0), (last - 24000) / half_life_months)
+        * (1 - F.pow(F.lit(1 / step), last - first + 1))
+        / (1 - 1 / step)
     )
-    return fit.select(
+    return with_span.select(
         "product_ref",
         "warehouse_id",
-        F.add_months(last, 1).alias("forecast_month"),
-        F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * history_months).alias(
-            "forecast_units"
-        ),
-        F.col("slope").alias("trend_per_month"),
-        "window_mean",
-        F.col("last_month_units").cast("bigint").alias("last_month_units"),
+        F.add_months("span.start", 1).alias("forecast_month"),
+        F.greatest(F.lit(0.0), F.col("weighted") / all_weights).alias("forecast_units"),
+        (F.col("total") / (last - first + 1)).cast("double").alias("monthly_mean"),
+        F.when(F.col("last") == last, F.col("last_units")).otherwise(0).cast("bigint").alias("last_month_units"),
     )

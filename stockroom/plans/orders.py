@@ -458,11 +458,21 @@ def approx_customers_per_warehouse(
 def sample_order_lines(
     spark: SparkSession, source: Source, fraction: float = 0.01, seed: int = 42
 ) -> DataFrame:
-    """Reproducible Bernoulli sample of order lines: each row kept with probability ``fraction``."""
-    t = tables_from(spark, source)
-    return t["order_line"].select("order_id", "product_ref", "quantity").sample(
-        withReplacement=False, fraction=fraction, seed=seed
-    )
+    """Reproducible sample of order lines: each row is kept with probability ``fraction``.
+
+    A hash of the seed and the row's place in its file decides, so the sample does
+    not depend on how Spark splits the files.  Rows of a DataFrame are told apart
+    by their values and, among copies, by a number.
+    """
+    lines = tables_from(spark, source)["order_line"]
+    names = ["order_id", "product_ref", "quantity"]
+    if isinstance(source, str):
+        place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    else:
+        lines = lines.withColumn("copy", F.row_number().over(Window.partitionBy(*names).orderBy(F.lit(0))))
+        place = [*map(F.col, names), F.col("copy")]
+    drawn = F.pmod(F.xxhash64(F.lit(seed), *place), F.lit(1 << 40)) < F.lit(int(fraction * (1 << 40)))
+    return lines.where(drawn).select(*names)
 
 
 AGE_BUCKETS = (("0-7", 0, 7), ("8-30", 8, 30), ("31-90", 31, 90), ("91-365", 91, 365))

@@ -68,6 +68,18 @@ def test_sample_is_reproducible_and_sized(spark, sf_dir):
     assert extra == 0
 
 
+def test_sample_does_not_depend_on_file_splits(spark, sf_dir):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        samples = []
+        for size in ("128m", "64k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            samples.append(sorted(od.sample_order_lines(spark, sf_dir, fraction=0.05, seed=3).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert samples[0] and samples[0] == samples[1]
+
+
 def test_pairs_of_split_baskets_match_brute_force(spark):
     import itertools
     import random

@@ -111,6 +111,20 @@ def test_overstock_thresholds(spark):
     assert got == [("P2", 3, 2), ("P3", 3, 3)]
 
 
+def test_rebalancing_ignores_negative_minimums_and_unlisted_shortages(spark):
+    zones = [(w, w, f"Z{w}", Decimal("100")) for w in range(1, 6)]
+    # Site 1 holds 4 with a minimum of -5: it can spare 4, not 9.  Site 2 holds
+    # nothing with a minimum of -3: nothing to spare.  Site 3 is below 0 without
+    # a listed minimum: no need.  Site 4 needs 6.
+    t = _tables(
+        spark,
+        physical_zone=zones,
+        zone_stock=[(1, 1, 4), (3, 1, -7)],
+        stock_minimum=[(1, 1, -5), (2, 1, -3), (4, 1, 6)],
+    )
+    assert rows_of_spark(inv.stock_rebalancing_plan(spark, t)) == [(1, 1, 4, 4)]
+
+
 def test_rebalancing_plan_moves_the_fewest_units(spark):
     import itertools
     import random
@@ -132,7 +146,10 @@ def test_rebalancing_plan_moves_the_fewest_units(spark):
     for w, p, m in mins:
         need[(w, p)] = max(need.get((w, p), m), m)
     keys = set(units) | set(need)
-    excess = {k: units.get(k, 0) - need.get(k, 0) for k in keys}
+    excess = {}
+    for k in keys:
+        held, least = units.get(k, 0), need.get(k)
+        excess[k] = max(held - max(least or 0, 0), 0) or (min(held - least, 0) if least is not None else 0)
     for p in range(1, 5):
         spare = sum(v for k, v in excess.items() if k[1] == p and v > 0)
         short = sum(-v for k, v in excess.items() if k[1] == p and v < 0)

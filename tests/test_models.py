@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import functions as F
 
 from stockroom.plans import models as md
 from stockroom.plans.orders import current_orders
 from stockroom.sources.tables import tables_from
+from tests.conftest import data_dir
 
 
 def test_risk_scores_every_pending_order(spark, sf_dir):
@@ -45,25 +45,22 @@ def test_risk_model_beats_base_rate_on_held_out_orders(spark, sf_dir):
     assert loss <= base_loss * 1.02
 
 
-def test_forecast_matches_brute_force(spark, sf_dir):
-    got = md.monthly_demand_forecast(spark, sf_dir, history_months=6).toPandas()
-    series = md.monthly_series(tables_from(spark, sf_dir)).toPandas()
-    last = series["month_start"].max()
-    months = pd.date_range(pd.Timestamp(last) - pd.DateOffset(months=5), periods=6, freq="MS").date
-    recent = series[series["month_start"].isin(months)]
-    checked = 0
-    for (prod, wh), grp in recent.groupby(["product_ref", "warehouse_id"]):
-        y = np.array([grp.loc[grp["month_start"] == m, "units"].sum() for m in months], dtype=float)
-        slope, intercept = np.polyfit(np.arange(6), y, 1)
-        want = max(0.0, intercept + slope * 6)
-        row = got[(got["product_ref"] == prod) & (got["warehouse_id"] == wh)]
-        assert len(row) == 1
-        assert abs(row["forecast_units"].iloc[0] - want) < 1e-6
-        checked += 1
-        if checked >= 200:
-            break
-    assert checked > 0
-    assert len(got) == recent.groupby(["product_ref", "warehouse_id"]).ngroups
+def test_forecast_covers_every_series_and_beats_simple_guesses(spark):
+    """Held-out last month: the forecast is closer than the plain mean and the last value."""
+    t = dict(tables_from(spark, data_dir("sf0.1")))
+    series = md.monthly_series(t).toPandas()
+    held_out = series["month_start"].max()
+    t["sales_order"] = t["sales_order"].where(F.col("registration_date") < F.lit(held_out))
+    got = md.monthly_demand_forecast(spark, t).toPandas().set_index(["product_ref", "warehouse_id"])
+    before = md.monthly_series(t).select("product_ref", "warehouse_id").distinct().count()
+    assert len(got) == before and set(got["forecast_month"]) == {held_out}
+    actual = series[series["month_start"] == held_out].set_index(["product_ref", "warehouse_id"])["units"]
+    actual = actual.reindex(got.index).fillna(0).astype(float)
+
+    def error(guess):
+        return ((guess.astype(float) - actual) ** 2).mean()
+
+    assert error(got["forecast_units"]) < error(got["monthly_mean"]) < error(got["last_month_units"])
 
 
 def test_forecast_fills_gaps_and_floors_at_zero(spark):
@@ -74,7 +71,7 @@ def test_forecast_fills_gaps_and_floors_at_zero(spark):
     staff = [(1, "C1", "Ana", None, "T", None, "Vendedor", dt.date(1990, 1, 1), 7, None, 1)]
     orders, lines = [], []
     # Product 1 sells 10, (nothing), 30 in three months: a gap month counts as 0.
-    # Product 2 falls 9, 5, 1: the trend would go negative and is floored at 0.
+    # Product 3 has only returned units, so its forecast is floored at 0.
     months = [dt.date(2020, 1, 5), dt.date(2020, 2, 5), dt.date(2020, 3, 5)]
     for i, (day, q1, q2) in enumerate(zip(months, [10, None, 30], [9, 5, 1])):
         orders.append((i, day, 1, 1, "Processada", dt.datetime.combine(day, dt.time())))
@@ -87,13 +84,13 @@ def test_forecast_fills_gaps_and_floors_at_zero(spark):
         "sales_order": spark.createDataFrame(orders, SPECS["sales_order"].schema),
         "order_line": spark.createDataFrame(lines, SPECS["order_line"].schema),
     }
-    got = {r.product_ref: r for r in md.monthly_demand_forecast(spark, t, history_months=3).collect()}
+    got = {r.product_ref: r for r in md.monthly_demand_forecast(spark, t, half_life_months=2).collect()}
     series = {1: [10.0, 0.0, 30.0], 2: [9.0, 5.0, 1.0], 3: [-4.0, 0.0, 0.0]}
     assert set(got) == set(series)
     for product, y in series.items():
-        slope, intercept = np.polyfit(np.arange(3), np.array(y), 1)
-        assert abs(got[product].forecast_units - max(0.0, intercept + slope * 3)) < 1e-9
-        assert abs(got[product].trend_per_month - slope) < 1e-9
+        weights = 0.5 ** (np.array([2, 1, 0]) / 2)
+        assert abs(got[product].forecast_units - max(0.0, np.average(y, weights=weights))) < 1e-9
+        assert abs(got[product].monthly_mean - np.mean(y)) < 1e-9
+        assert got[product].last_month_units == y[-1]
         assert got[product].warehouse_id == 7 and got[product].forecast_month == dt.date(2020, 4, 1)
-    assert got[1].last_month_units == 30
-    assert got[2].forecast_units == 0.0
+    assert got[3].forecast_units == 0.0

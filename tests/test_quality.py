@@ -140,18 +140,44 @@ def test_load_tables_writes_clean_batches_whole(spark):
         spark.createDataFrame([(2, None, "bad", 1, 1)], SPECS["dispatch_note"].schema)
     )
     target = tempfile.mkdtemp(prefix="load-")
-    out = {r.table_name: r for r in ld.load_tables(spark, t, target).collect()}
+    out = {r.table_name: r for r in ld.load_tables(spark, t, target, batch="first").collect()}
     assert out["employee"].violations == 0 and out["employee"].rows_written == 1
     assert out["dispatch_note"].violations == 1 and out["dispatch_note"].rows_written == 0
     store = ld.TableStore(spark, target)
     assert store.typed("employee").count() == 1
     assert store.typed("dispatch_note").count() == 0
-    # A second load of the same rows now clashes with the stored keys.
-    again = {r.table_name: r for r in ld.load_tables(spark, t, target).collect()}
+    # The same batch again adds nothing; its rows in another batch clash with the stored keys.
+    rerun = {r.table_name: r for r in ld.load_tables(spark, t, target, batch="first").collect()}
+    assert rerun["employee"].rows_in == 0 and store.typed("employee").count() == 1
+    again = {r.table_name: r for r in ld.load_tables(spark, t, target, batch="second").collect()}
     assert again["employee"].rows_written == 0 and again["employee"].violations > 0
     assert store.typed("employee").count() == 1
 
 
+def test_later_batches_are_stored_and_checked_against_earlier_ones(spark):
+    """New files under the same path are loaded once each; a repeated key is rejected."""
+    folder = tempfile.mkdtemp(prefix="in-")
+    whole, sorted_out = tempfile.mkdtemp(prefix="whole-"), tempfile.mkdtemp(prefix="sorted-")
+
+    def arrive_and_load(*rows):
+        frame = spark.createDataFrame(rows, SPECS["geo_zone"].schema)
+        frame.coalesce(1).write.mode("append").parquet(f"{folder}/geo_zone.parquet")
+        written = [ld.load_tables(spark, folder, whole, ["geo_zone"]).first().rows_written for _ in range(2)]
+        for _ in range(2):
+            ld.quarantine_load(spark, folder, sorted_out, ["geo_zone"]).collect()
+        return written
+
+    def stored(target, kind="typed"):
+        return sorted(row.id_geo_zone for row in getattr(ld.TableStore(spark, target), kind)("geo_zone").collect())
+
+    assert arrive_and_load((1, "Porto")) == [1, 0]
+    assert arrive_and_load((2, "Braga"), (3, "Faro")) == [2, 0]
+    assert stored(whole) == stored(sorted_out) == [1, 2, 3]
+    assert arrive_and_load((1, "Porto again"), (4, "Beja")) == [0, 0]
+    assert stored(whole) == [1, 2, 3]
+    assert stored(sorted_out) == [1, 2, 3, 4] and stored(sorted_out, "quarantine") == [1]
+
+
 def test_quarantine_and_resume_write_each_row_once(spark, sf_dir):
     fresh = ld.quarantine_load(spark, sf_dir, tempfile.mkdtemp(prefix="q-"))
     want = {
@@ -167,8 +193,7 @@ def test_quarantine_and_resume_write_each_row_once(spark, sf_dir):
     ld.run_quarantine(store, t, sf_dir, ["geo_zone", "warehouse"])
     # A batch written but never committed, as a killed job would leave it.
     half = qa.annotate(t, "employee").limit(5)
-    store.write_batch("employee", ld.batch_id_for(sf_dir, "employee"),
-                      half.select(*SPECS["employee"].column_names),
+    store.write_batch("employee", half.select(*SPECS["employee"].column_names),
                       half.select(*SPECS["employee"].column_names, "row_key", "reasons"))
     for _ in range(2):
         got = {r.table_name: (r.rows_accepted, r.rows_quarantined) for r in ld.resume_load(spark, sf_dir, target).collect()}
