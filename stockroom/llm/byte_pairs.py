@@ -1,8 +1,7 @@
 """Byte-pair encoding of texts by a table of ranked merges, and decoding.
 
-Inside Spark a byte is written as the Latin-1 character of its value and a token
-as one character that stands for its id, so a word under way is a short text
-whose neighbouring characters are looked up and merged.
+Byte strings are held as Latin-1 text, one character per byte, because Spark's
+array functions can split, join and compare text.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ import os
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stockroom.llm.expressions import given, with_table
 from stockroom.session import checkpoint_root
@@ -26,10 +26,7 @@ WORD_PATTERN = (
     rf"| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
 
-RANK_BUCKETS = 1 << 18
-#: Tokens are written as characters from here on.
-FIRST_TOKEN = 256
-_BYTES = "".join(map(chr, range(256)))
+RANK_BUCKETS = 1 << 16
 WORD_BUCKETS = 1 << 18
 FREQUENT_WORDS = 1 << 19
 
@@ -53,7 +50,7 @@ def encode_texts(
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    table = _merge_table(spark, ranks)
+    table = _rank_table(spark, ranks)
     words = F.regexp_extract_all(F.coalesce(text_col, F.lit("")), F.lit(WORD_PATTERN), F.lit(0))
     counted = (
         docs.select(F.explode(words).alias("word"))
@@ -71,53 +68,85 @@ def encode_texts(
     known = _dictionary(counted.where(F.col("size") >= least).select("word"), table)
 
     def ids_of(tables: Column) -> Column:
-        def ids(word: Column) -> Column:
-            listed = tables["words"][_bucket(word, WORD_BUCKETS)][word]
-            return F.coalesce(listed, encode_word(word, tables["merges"]))
+        return F.flatten(
+            F.transform(
+                words,
+                lambda word: F.coalesce(
+                    F.get(
+                        F.filter(
+                            tables["words"][_bucket(word, WORD_BUCKETS)],
+                            lambda entry: entry["word"] == word,
+                        ),
+                        F.lit(0),
+                    )["ids"],
+                    encode_word(word, tables["ranks"]),
+                ),
+            )
+        )
+
+    return with_table(docs, F.struct(known.alias("words"), table.alias("ranks")), out, ids_of)
 
-        return F.flatten(F.transform(words, ids))
 
-    return with_table(docs, F.struct(known.alias("words"), table.alias("merges")), out, ids_of)
+def encode_word(word: Column, ranks: Column) -> Column:
+    """Token ids of one word: fold the merge of the lowest-ranked pair, leftmost first.
 
+    The state holds the current pieces and the rank of each neighbouring pair,
+    so a merge looks up only the two pairs that it changes.
+    """
 
-def encode_word(word: Column, merges: Column) -> Column:
-    """Token ids of one word: fold the merge of the lowest-ranked pair, leftmost first."""
+    def rank(piece: Column) -> Column:
+        return ranks[_bucket(piece, RANK_BUCKETS)][piece]
 
     def merge(state: Column, _: Column) -> Column:
+        parts, pairs = state["parts"], state["pairs"]
+
         def at(found: Column) -> Column:
-            lowest = F.array_min(found)
-            place = F.array_position(found, lowest).cast("int")
-            return F.when(lowest.isNull(), state).otherwise(
-                given(
-                    place,
-                    lambda p: F.concat(
-                        F.substring(state, F.lit(1), p - 1), found[p - 1], F.substring(state, p + 2, F.length(state))
-                    ),
-                )
+            p = found["p"]
+            joined = found["joined"]
+            before = F.when(
+                p > 1,
+                F.concat(F.slice(pairs, 1, p - 2), F.array(rank(F.concat(parts[p - 2], joined)))),
+            ).otherwise(F.slice(pairs, 1, 0))
+            after = F.when(
+                p < F.size(pairs),
+                F.concat(
+                    F.array(rank(F.concat(joined, parts[p + 1]))),
+                    F.slice(pairs, p + 2, F.size(pairs)),
+                ),
+            ).otherwise(F.slice(pairs, 1, 0))
+            return F.struct(
+                F.concat(
+                    F.slice(parts, 1, p - 1), F.array(joined), F.slice(parts, p + 2, F.size(parts))
+                ).alias("parts"),
+                F.concat(before, after).alias("pairs"),
             )
 
-        pairs = F.sequence(F.lit(1), F.length(state) - 1)
-        merged = F.transform(pairs, lambda i: _merged(merges, F.substring(state, i, F.lit(2))))
-        return F.when(F.length(state) < 2, state).otherwise(given(merged, at))
-
-    def fold(text: Column) -> Column:
-        steps = F.sequence(F.lit(1), F.length(text))
-        return F.aggregate(steps, F.call_function("translate", text, F.lit(_BYTES), merges[RANK_BUCKETS][""]), merge)
+        def place(p: Column) -> Column:
+            return given(F.struct(p.alias("p"), F.concat(parts[p - 1], parts[p]).alias("joined")), at)
+
+        lowest = F.array_min(pairs)
+        return F.when(lowest.isNull(), state).otherwise(
+            given(F.array_position(pairs, lowest).cast("int"), place)
+        )
+
+    def fold(parts: Column) -> Column:
+        neighbours = F.zip_with(
+            F.slice(parts, 1, F.size(parts) - 1),
+            F.slice(parts, 2, F.size(parts)),
+            lambda left, right: rank(F.concat(left, right)),
+        )
+        return F.aggregate(
+            F.slice(parts, 2, F.size(parts)),
+            F.struct(parts.alias("parts"), neighbours.alias("pairs")),
+            merge,
+            lambda state: F.transform(state["parts"], rank),
+        )
 
     def encode(text: Column) -> Column:
-        whole = _merged(merges, F.concat(F.lit(" "), text))
-        return F.coalesce(whole, fold(text))
-
-    tokens = given(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), encode)
-    code = F.ascii
-    return F.transform(
-        F.split(tokens, ""),
-        lambda token: code(token) - F.when(code(token) < 0xD800, FIRST_TOKEN).otherwise(FIRST_TOKEN + 0x800),
-    )
+        whole = rank(text)
+        return F.when(whole.isNotNull(), F.array(whole)).otherwise(given(F.split(text, ""), fold))
 
-
-def _merged(merges: Column, key: Column) -> Column:
-    return merges[_bucket(key, RANK_BUCKETS)][key]
+    return given(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), encode)
 
 
 def decode_ids(docs: DataFrame, pieces: dict[int, bytes], ids_col: str, out: str) -> DataFrame:
@@ -136,35 +165,19 @@ def _bucket(text: Column, buckets: int) -> Column:
     return F.xxhash64(text).bitwiseAND(F.lit(buckets - 1)).cast("int")
 
 
-def _token(rank: int) -> str:
-    """The character that stands for a token; surrogates are left out."""
-    code = rank + FIRST_TOKEN
-    return chr(code if code < 0xD800 else code + 0x800)
-
-
-def _merge_table(spark: SparkSession, ranks: dict[bytes, int]) -> Column:
-    """What each pair of tokens merges to, and what each whole word is (its bytes behind a blank).
-
-    The table is an array of small maps, addressed by hash, since Spark searches
-    a map entry by entry.  Its last map holds the tokens of the 256 single bytes.
-    """
-    entries = {}
+def _rank_table(spark: SparkSession, ranks: dict[bytes, int]) -> Column:
+    """The ranks as an array of small maps, addressed by hash, since Spark searches a map entry by entry."""
+    buckets: list[dict[str, int]] = [{} for _ in range(RANK_BUCKETS)]
     for token, rank in ranks.items():
-        entries[" " + token.decode("latin-1")] = _token(rank)
-        for cut in range(1, len(token)):
-            left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
-            if left is not None and right is not None:
-                entries[_token(left) + _token(right)] = _token(rank)
-    buckets: list[dict[str, str]] = [{} for _ in range(RANK_BUCKETS)]
-    for key, token in entries.items():
-        buckets[xxhash.xxh64_intdigest(key.encode(), 42) % RANK_BUCKETS][key] = token
-    buckets.append({"": "".join(_token(ranks[bytes([byte])]) for byte in range(256))})
-    return spark.createDataFrame([(buckets,)], "merges array<map<string, string>>").scalar()
+        text = token.decode("latin-1")
+        buckets[xxhash.xxh64_intdigest(text.encode(), 42) % RANK_BUCKETS][text] = rank
+    schema = T.StructType().add("ranks", T.ArrayType(T.MapType(T.StringType(), T.IntegerType())))
+    return spark.createDataFrame([(buckets,)], schema).scalar()
 
 
 def _dictionary(words: DataFrame, table: Column) -> Column:
-    """Encoded words as an array of small maps, addressed by hash."""
-    encoded = with_table(words, table, "ids", lambda merges: encode_word(F.col("word"), merges))
+    """Encoded words as an array of short lists, addressed by hash."""
+    encoded = with_table(words, table, "ids", lambda ranks: encode_word(F.col("word"), ranks))
     filled = encoded.groupBy(_bucket(F.col("word"), WORD_BUCKETS).alias("bucket")).agg(
         F.collect_list(F.struct("word", "ids")).alias("entries")
     )
@@ -172,8 +185,7 @@ def _dictionary(words: DataFrame, table: Column) -> Column:
     listed = every.join(filled, "bucket", "left").select(
         F.struct("bucket", F.coalesce("entries", F.array()).alias("entries")).alias("b")
     )
-    lists = F.sort_array(F.collect_list("b"))["entries"]
-    return listed.agg(F.transform(lists, F.map_from_entries)).scalar()
+    return listed.agg(F.sort_array(F.collect_list("b"))["entries"]).scalar()
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
