@@ -89,7 +89,7 @@ def fit(
         return LanguageModel([], np.zeros(0, int), np.zeros((0, 0)), np.zeros((0, 0)))
     bits = np.array([np.frombuffer(row["bits"], np.uint8) for row in rows])
     grams = np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(bits[:landmarks])))
-    norms = np.sqrt(np.bitwise_count(bits).sum(axis=1, keepdims=True))
+    norms = np.sqrt(np.bitwise_count(bits).sum(axis=1, keepdims=True), dtype=np.float32)
     # Only sequences that occur in a landmark can count.
     present = np.array([np.unpackbits(row)[grams] for row in bits], np.float32) / norms
     marks = present[:landmarks]
