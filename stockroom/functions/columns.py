@@ -48,6 +48,21 @@ def time_text_seconds(c: str | Column) -> Column:
     return F.when(matched & (hour <= 23), hour * 3600 + minute * 60 + second).cast("int")
 
 
+# A date and time as text: YYYY-MM-DD HH:MM:SS.
+DATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+
+
+def date_time_value(c: str | Column) -> Column:
+    """Timestamp of a date-and-time text, white space around it ignored; null when not a real one."""
+    text = strip_space(c)
+    return F.when(text.rlike(DATE_TIME_PATTERN), text.try_cast("timestamp_ntz"))
+
+
+def typed_value(c: str | Column, target: T.DataType) -> Column:
+    """A text column in its stored type, null when malformed: a time of day or a date and time."""
+    return date_time_value(c) if isinstance(target, T.TimestampNTZType) else time_text_seconds(c)
+
+
 def time_seconds(df: DataFrame, name: str) -> Column:
     """Seconds since midnight of a time column, held as text or, once loaded, as seconds."""
     if isinstance(df.schema[name].dataType, T.StringType):
@@ -55,9 +70,9 @@ def time_seconds(df: DataFrame, name: str) -> Column:
     return F.col(name)
 
 
-def invalid_time_text(c: str | Column) -> Column:
-    """True when the text is present but is not a valid time of day."""
-    return col(c).isNotNull() & time_text_seconds(c).isNull()
+def invalid_text(c: str | Column, target: T.DataType) -> Column:
+    """True when the text is present but does not read as the stored type."""
+    return col(c).isNotNull() & typed_value(c, target).isNull()
 
 
 def days_between(start: str | Column, end: str | Column) -> Column:

@@ -41,3 +41,26 @@ def running_total(df: DataFrame, order: Sequence[Column], value: str, out: str)
         .withColumn(out, F.col("__offset") + F.sum(value).over(inside))
         .drop("__part", "__offset")
     )
+
+
+def match_segments(givers: DataFrame, takers: DataFrame, line: Sequence[str]) -> DataFrame:
+    """Match what givers have with what takers need, in order, on every ``line``.
+
+    Both sides hold consecutive segments of a line: their running ``end`` and a
+    column ``giver`` or ``taker`` that says whose they are.  Returns one row for
+    every overlap: the line, ``giver``, ``taker``, its ``end`` and its
+    ``units``.  Neither side is compared pair by pair; the window over a line
+    holds its segments only.
+    """
+    ends = givers.select(*line, "end", "giver").unionByName(
+        takers.select(*line, "end", "taker"), allowMissingColumns=True
+    )
+    along = Window.partitionBy(*line).orderBy("end")
+    ahead = along.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return ends.select(
+        *line,
+        F.first("giver", ignorenulls=True).over(ahead).alias("giver"),
+        F.first("taker", ignorenulls=True).over(ahead).alias("taker"),
+        "end",
+        (F.col("end") - F.coalesce(F.lag("end").over(along), F.lit(0))).alias("units"),
+    ).where("units > 0 AND giver IS NOT NULL AND taker IS NOT NULL")

@@ -89,22 +89,21 @@ def contains_all(
     return held.where((F.col("__held") == n_required) & (n_required > 0)).select(group)
 
 
-def latest_version(df: DataFrame, key: str, version: str) -> DataFrame:
-    """One row per non-null ``key``: the row with the greatest ``version``.
-
-    Rows equal in key and version must be identical.  The choice is an
-    aggregate (``max_by`` over a struct of all columns), so Spark combines
-    partial results before the shuffle and a key with many versions never has
-    to be gathered in one place.
+def latest_version(
+    df: DataFrame, key: str, version: str, values: Sequence[str | Column] = ()
+) -> DataFrame:
+    """One row per non-null ``key``, with the values of its greatest ``version``.
+
+    Rows equal in key and version must be identical.  ``values`` names columns
+    or gives named expressions; without any, all columns are kept.  The choice
+    is an aggregate, so partial results are combined before the shuffle and a
+    key with many versions never has to be gathered in one place.  Numbers,
+    dates and flags are aggregated by hash; a text value makes Spark sort, so
+    turn a text into a flag where a flag will do.
     """
-    others = [c for c in df.columns if c != key]
-    packed = F.struct(*[F.col(c) for c in others])
-    return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.max_by(packed, F.col(version)).alias("__row"))
-        .select(key, *[F.col("__row")[c].alias(c) for c in others])
-    )
+    kept = values or [c for c in df.columns if c != key]
+    rows = df.where(F.col(key).isNotNull()).select(key, F.col(version).alias("__version"), *kept)
+    return rows.groupBy(key).agg(*[F.max_by(c, "__version").alias(c) for c in rows.columns[2:]])
 
 
 def max_with_ties(df: DataFrame, measure: str, partition: Sequence[str] = ()) -> DataFrame:

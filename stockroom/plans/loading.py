@@ -2,8 +2,8 @@
 
 Layout under a target folder (shared storage on a cluster)::
 
-    typed/<table>/batch=<attempt>/        accepted rows, stored types
-    quarantine/<table>/batch=<attempt>/   rejected rows with their reasons
+    typed/<table>/attempt=<attempt>/        accepted rows, stored types
+    quarantine/<table>/attempt=<attempt>/   rejected rows with their reasons
     _commits/<table>-<batch>/             one JSON record per finished (table, batch)
 
 A batch is the input files that no earlier batch of the table held, or, for
@@ -22,7 +22,6 @@ from collections import ChainMap
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,8 +29,8 @@ from pyspark.sql import types as T
 from stockroom.functions.columns import key_text
 from stockroom.plans.quality import annotate, apply_defaults, conform
 from stockroom.session import work_dir
-from stockroom.sources.schema import LOAD_ORDER, SPECS
-from stockroom.sources.tables import Source, tables_from
+from stockroom.sources.schema import LOAD_ORDER, SPECS, TRANSPORT_TABLES
+from stockroom.sources.tables import Source, if_present, tables_from
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -51,16 +50,6 @@ INPUT_FILE = (
 )
 
 
-def _or_none(read: Callable[[], DataFrame]) -> DataFrame | None:
-    """What ``read`` gives, or None if its folder does not exist yet."""
-    try:
-        return read()
-    except AnalysisException as problem:
-        if problem.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 class TableStore:
     """Typed and quarantine tables under one target folder, with a commit log."""
 
@@ -70,7 +59,7 @@ class TableStore:
 
     def commits(self, name: str) -> DataFrame:
         """Records of the finished batches of one table."""
-        found = _or_none(lambda: self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.target}/_commits/{name}-*"))
+        found = if_present(lambda: self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.target}/_commits/{name}-*"))
         return found if found is not None else self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def incoming(
@@ -95,9 +84,9 @@ class TableStore:
     def write_batch(self, name: str, typed: DataFrame, rejected: DataFrame | None) -> str:
         """Write one batch's rows; they count once :meth:`commit` gets the returned attempt."""
         attempt = f"a{uuid.uuid4().hex}"
-        typed.write.parquet(f"{self.target}/typed/{name}/batch={attempt}")
+        typed.write.parquet(f"{self.target}/typed/{name}/attempt={attempt}")
         if rejected is not None:
-            rejected.write.parquet(f"{self.target}/quarantine/{name}/batch={attempt}")
+            rejected.write.parquet(f"{self.target}/quarantine/{name}/attempt={attempt}")
         return attempt
 
     def commit(
@@ -110,16 +99,29 @@ class TableStore:
         record.coalesce(1).write.mode("overwrite").json(f"{self.target}/_commits/{name}-{batch}")
 
     def _read(self, kind: str, name: str, schema: T.StructType) -> DataFrame:
-        stored = T.StructType([*schema, T.StructField("batch", T.StringType())])
-        rows = _or_none(lambda: self.spark.read.schema(stored).parquet(f"{self.target}/{kind}/{name}"))
+        """Committed rows of a table of one kind, with the ``batch`` they came in."""
+        stored = T.StructType([*schema, T.StructField("attempt", T.StringType())])
+        rows = if_present(
+            lambda: self.spark.read.schema(stored).parquet(f"{self.target}/{kind}/{name}")
+        )
         if rows is None:
-            return self.spark.createDataFrame([], schema)
-        done = self.commits(name).select(F.col("attempt").alias("batch"))
-        return rows.join(done, "batch", "left_semi").select(*schema.names)
+            rows = self.spark.createDataFrame([], stored)
+        return rows.join(self.commits(name).select("attempt", "batch"), "attempt").drop("attempt")
+
+    def batch_counts(self, name: str) -> DataFrame:
+        """Rows of every batch in the typed and the quarantine table."""
+        kinds = [
+            self._read(kind, name, T.StructType([])).select("batch", F.lit(kind).alias("kind"))
+            for kind in ("typed", "quarantine")
+        ]
+        return kinds[0].unionByName(kinds[1]).groupBy("batch").agg(
+            F.count(F.when(F.col("kind") == "typed", 1)).alias("rows_accepted"),
+            F.count(F.when(F.col("kind") == "quarantine", 1)).alias("rows_quarantined"),
+        )
 
     def typed(self, name: str) -> DataFrame:
         """Committed rows of a typed table."""
-        return self._read("typed", name, SPECS[name].typed_schema)
+        return self._read("typed", name, SPECS[name].typed_schema).drop("batch")
 
     def quarantine(self, name: str) -> DataFrame:
         """Committed rejected rows of a table, with their key text and reasons."""
@@ -131,11 +133,11 @@ class TableStore:
                 T.StructField("reasons", T.ArrayType(T.StringType())),
             ]
         )
-        return self._read("quarantine", name, schema)
+        return self._read("quarantine", name, schema).drop("batch")
 
-    def stored(self) -> dict[str, DataFrame]:
+    def stored(self, tables: Iterable[str] = LOAD_ORDER) -> dict[str, DataFrame]:
         """Committed typed rows of every table, in raw column types for key checks."""
-        return {name: self.typed(name).select(*SPECS[name].key, *SPECS[name].unique) for name in LOAD_ORDER}
+        return {name: self.typed(name).select(*SPECS[name].key, *SPECS[name].unique) for name in tables}
 
 
 def for_each_table(names: Iterable[str], work: Callable[[str], object], parallel: int = 8) -> list:
@@ -211,17 +213,26 @@ def quarantine_load(
 
 
 def run_quarantine(
-    store: TableStore, t: Mapping, source: Source, tables, today=None, batch: str | None = None
+    store: TableStore,
+    t: Mapping,
+    source: Source,
+    tables: Iterable[str],
+    today: dt.date | None = None,
+    batch: str | None = None,
+    known: Iterable[str] = LOAD_ORDER,
 ) -> None:
-    """Quarantine-load what is new in every table, tables side by side."""
-    stored = store.stored()
+    """Quarantine-load what is new in every table, tables side by side.
+
+    References to tables other than the ``known`` ones are not checked.
+    """
+    stored = store.stored(known)
 
     def load_one(name: str) -> None:
         found, files, rows = store.incoming(t, source, name, batch)
         if found is None:
             return
         spec = SPECS[name]
-        checked = annotate(ChainMap({name: rows}, t), name, stored, today).persist()
+        checked = annotate(ChainMap({name: rows}, t), name, stored, today, known).persist()
         good = checked.where(F.size("reasons") == 0)
         bad = checked.where(F.size("reasons") > 0)
         attempt = store.write_batch(
@@ -238,6 +249,34 @@ def run_quarantine(
     for_each_table(tables, load_one)
 
 
+def load_transport_feed(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Load carriers, customers and transports: valid rows typed, the others quarantined with reasons.
+
+    Areas and dispatch notes are looked up in their raw rows.  Returns one row
+    per stored row, as :func:`quarantine_load` does.
+    """
+    t = tables_from(spark, source)
+    store = TableStore(spark, target or work_dir(spark, "transport"))
+    known = ("geo_zone", "dispatch_note", *TRANSPORT_TABLES)
+    run_quarantine(store, t, source, TRANSPORT_TABLES, known=known)
+    return stored_rows(store, TRANSPORT_TABLES)
+
+
+def load_batches(
+    spark: SparkSession, name: str, batches: Mapping[str, DataFrame], parents: Mapping, target: str
+) -> DataFrame:
+    """Quarantine-load named batches of one table in turn, each checked against those before it.
+
+    A batch that ``target`` holds already is left as it is.  Returns the rows of
+    every batch in the typed and the quarantine table.
+    """
+    store = TableStore(spark, target)
+    for batch, rows in batches.items():
+        t = ChainMap({name: rows}, parents)
+        run_quarantine(store, t, t, [name], batch=batch)
+    return store.batch_counts(name)
+
+
 def stored_rows(store: TableStore, tables: Iterable[str] = LOAD_ORDER) -> DataFrame:
     """Every committed row of the typed and quarantine tables, with key text and reasons."""
     frames = []
@@ -245,7 +284,7 @@ def stored_rows(store: TableStore, tables: Iterable[str] = LOAD_ORDER) -> DataFr
         spec = SPECS[name]
         frames.append(
             store.typed(name).select(
-                F.lit(name).alias("table_name"),
+                F.lit(spec.feed or name).alias("table_name"),
                 key_text(spec.key).alias("row_key"),
                 F.lit(True).alias("accepted"),
                 F.array().cast("array<string>").alias("reasons"),
@@ -253,7 +292,7 @@ def stored_rows(store: TableStore, tables: Iterable[str] = LOAD_ORDER) -> DataFr
         )
         frames.append(
             store.quarantine(name).select(
-                F.lit(name).alias("table_name"), "row_key", F.lit(False).alias("accepted"), "reasons"
+                F.lit(spec.feed or name).alias("table_name"), "row_key", F.lit(False).alias("accepted"), "reasons"
             )
         )
     out = frames[0]

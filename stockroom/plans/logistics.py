@@ -20,7 +20,7 @@ from stockroom.functions.columns import (
     time_seconds,
     truncated_ratio,
 )
-from stockroom.plans.orders import CURRENT_ORDERS_CTE, current_orders
+from stockroom.plans.orders import CURRENT_ORDERS_CTE, dated_orders
 from stockroom.sources.tables import Source, tables_from
 
 LOGISTICS_CATEGORIES = ("Fiel de Armazem", "Motorista")
@@ -198,13 +198,12 @@ WHERE h.hr <= 23 AND h.hr < {before_hour} AND h.creation_date - o.registration_d
 LATE_MORNING_DISPATCHES_SQL = late_morning_dispatches_sql()
 
 
-def order_fulfilment_gap(spark: SparkSession, source: Source) -> DataFrame:
-    """Ordered against dispatched units per (order, product): complete, short, over or unordered.
+def ordered_and_shipped(t) -> DataFrame:
+    """Units ``ordered`` and ``shipped`` per (order, product), null where there is no line.
 
     A note repeated in the feed counts its lines once; lines are summed per
     (note, product) before they meet the notes.
     """
-    t = tables_from(spark, source)
     ordered = t["order_line"].groupBy("order_id", "product_ref").agg(
         F.sum("quantity").cast("bigint").alias("ordered")
     )
@@ -217,7 +216,12 @@ def order_fulfilment_gap(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("order_id", "product_ref")
         .agg(F.sum("q").cast("bigint").alias("shipped"))
     )
-    both = ordered.join(shipped, ["order_id", "product_ref"], "full").select(
+    return ordered.join(shipped, ["order_id", "product_ref"], "full")
+
+
+def order_fulfilment_gap(spark: SparkSession, source: Source) -> DataFrame:
+    """Ordered against dispatched units per (order, product): complete, short, over or unordered."""
+    both = ordered_and_shipped(tables_from(spark, source)).select(
         "order_id",
         "product_ref",
         F.coalesce("ordered", F.lit(0)).cast("bigint").alias("ordered"),
@@ -266,9 +270,8 @@ def dispatch_lag_histogram(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("order_id")
         .agg(F.min("creation_date").alias("first_date"))
     )
-    orders = current_orders(t["sales_order"]).where(F.col("registration_date").isNotNull())
     return (
-        orders.select("order_id", "registration_date")
+        dated_orders(t)
         .join(first, "order_id")
         .groupBy(
             F.year("registration_date").cast("int").alias("year"),

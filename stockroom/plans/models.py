@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions.columns import month_start
-from stockroom.plans.orders import current_orders, seller_sites
+from stockroom.plans.orders import dated_orders, seller_sites
 from stockroom.session import checkpoint_root
 from stockroom.sources.tables import Source, tables_from
 
@@ -43,7 +43,7 @@ def order_features(t) -> DataFrame:
     staff = t["employee"].select(
         F.col("employee_id").alias("salesperson_id"), "warehouse_id", "category"
     )
-    orders = current_orders(t["sales_order"]).where(F.col("registration_date").isNotNull())
+    orders = dated_orders(t, "salesperson_id", "status")
     return (
         orders.join(per_order, "order_id", "left")
         .join(staff, "salesperson_id", "left")
@@ -124,8 +124,7 @@ def cancellation_risk_model(spark: SparkSession, source: Source, reg_param: floa
 def monthly_series(t) -> DataFrame:
     """Units per (product, warehouse, month) from current orders, through the salesperson."""
     orders = (
-        current_orders(t["sales_order"])
-        .where(F.col("registration_date").isNotNull())
+        dated_orders(t, "salesperson_id")
         .join(seller_sites(t["employee"]), "salesperson_id")
         .select("order_id", "warehouse_id", month_start("registration_date").alias("month_start"))
     )

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockroom.functions.columns import as_date, days_between, month_start
+from stockroom.functions.columns import as_date, days_between, month_start, strip_space
 from stockroom.operators.relational import latest_version, split_self_join
 from stockroom.sources.tables import Source, tables_from
 
@@ -21,9 +21,12 @@ CANCELLED = "Cancelada"
 PENDING = "Pendente"
 
 
-def current_orders(sales_order: DataFrame) -> DataFrame:
-    """Latest received version (greatest ``loaded_at``) of each order id."""
-    return latest_version(sales_order, "order_id", "loaded_at")
+def current_orders(sales_order: DataFrame, *values: str | Column) -> DataFrame:
+    """Latest received version (greatest ``loaded_at``) of each order id.
+
+    Name the ``values`` a report needs, so that only those are read and shuffled.
+    """
+    return latest_version(sales_order, "order_id", "loaded_at", values)
 
 
 def not_cancelled(status: str | Column = "status") -> Column:
@@ -55,14 +58,16 @@ SELECT order_id, registration_date, customer_id, salesperson_id, status, loaded_
 """
 
 
-def _dated_current(t) -> DataFrame:
-    return current_orders(t["sales_order"]).where(F.col("registration_date").isNotNull())
+def dated_orders(t, *values: str | Column) -> DataFrame:
+    """Current orders that have a registration date, with the named values."""
+    dated = current_orders(t["sales_order"], "registration_date", *values)
+    return dated.where(F.col("registration_date").isNotNull())
 
 
 def monthly_product_volume(spark: SparkSession, source: Source) -> DataFrame:
     """Units and distinct orders per product and calendar month, from current orders."""
     t = tables_from(spark, source)
-    orders = _dated_current(t).select(
+    orders = dated_orders(t).select(
         "order_id", month_start("registration_date").alias("month_start")
     )
     return (
@@ -108,7 +113,7 @@ def warehouse_monthly_sales(spark: SparkSession, source: Source) -> DataFrame:
     Lines are reduced to one row per order before they meet the orders.
     """
     t = tables_from(spark, source)
-    orders = _dated_current(t).join(seller_sites(t["employee"]), "salesperson_id").select(
+    orders = dated_orders(t, "salesperson_id", "status").join(seller_sites(t["employee"]), "salesperson_id").select(
         "order_id", "warehouse_id", month_start("registration_date").alias("month_start"), "status"
     )
     return (
@@ -140,15 +145,14 @@ GROUP BY 1, 2, 3
 def order_status_mix(spark: SparkSession, source: Source) -> DataFrame:
     """Pending, processed, cancelled and irregular orders per warehouse and year."""
     t = tables_from(spark, source)
-    norm = F.lower(F.regexp_replace(F.col("status"), r"^\s+|\s+$", ""))
-    orders = _dated_current(t).join(seller_sites(t["employee"]), "salesperson_id").select(
-        "warehouse_id", F.year("registration_date").alias("year"), norm.alias("s")
-    )
-    counts = orders.groupBy("warehouse_id", "year").agg(
+    norm = F.lower(strip_space("status"))
+    flags = [norm.eqNullSafe(state).alias(state) for state in ("pendente", "processada", "cancelada")]
+    orders = dated_orders(t, "salesperson_id", *flags).join(seller_sites(t["employee"]), "salesperson_id")
+    counts = orders.groupBy("warehouse_id", F.year("registration_date").alias("year")).agg(
         F.count(F.lit(1)).alias("total"),
-        F.count(F.when(F.col("s") == "pendente", 1)).alias("pending"),
-        F.count(F.when(F.col("s") == "processada", 1)).alias("processed"),
-        F.count(F.when(F.col("s") == "cancelada", 1)).alias("cancelled"),
+        F.count(F.when(F.col("pendente"), 1)).alias("pending"),
+        F.count(F.when(F.col("processada"), 1)).alias("processed"),
+        F.count(F.when(F.col("cancelada"), 1)).alias("cancelled"),
     )
     return counts.select(
         "warehouse_id",
@@ -187,9 +191,9 @@ def salesperson_monthly_orders(spark: SparkSession, source: Source) -> DataFrame
     """
     t = tables_from(spark, source)
     monthly = (
-        _dated_current(t)
+        dated_orders(t, "salesperson_id")
         .groupBy("salesperson_id", month_start("registration_date").alias("month_start"))
-        .agg(F.countDistinct("order_id").alias("orders"))
+        .agg(F.count(F.lit(1)).alias("orders"))
     )
     ytd = (
         Window.partitionBy("salesperson_id", F.year("month_start"))
@@ -217,11 +221,11 @@ def customer_order_frequency(spark: SparkSession, source: Source) -> DataFrame:
     """Orders, active span and repeat buying per customer, over non-cancelled current orders."""
     t = tables_from(spark, source)
     return (
-        _dated_current(t)
-        .where(not_cancelled())
+        dated_orders(t, "customer_id", "salesperson_id", not_cancelled().alias("live"))
+        .where("live")
         .groupBy("customer_id")
         .agg(
-            F.countDistinct("order_id").alias("orders"),
+            F.count(F.lit(1)).alias("orders"),
             F.min("registration_date").alias("first_date"),
             F.max("registration_date").alias("last_date"),
             F.countDistinct("salesperson_id").alias("salespeople"),
@@ -253,7 +257,7 @@ GROUP BY customer_id
 def margin_by_product(spark: SparkSession, source: Source) -> DataFrame:
     """Units, revenue and margin per product over lines of non-cancelled current orders."""
     t = tables_from(spark, source)
-    live = current_orders(t["sales_order"]).where(not_cancelled()).select("order_id")
+    live = current_orders(t["sales_order"], not_cancelled().alias("live")).where("live").select("order_id")
     units = (
         t["order_line"]
         .join(live, "order_id", "left_semi")
@@ -282,65 +286,63 @@ FROM u JOIN product p ON p.product_ref = u.product_ref
 """
 
 
-def period_price_on(lines: DataFrame, price_history: DataFrame, bucket_days: int = 366) -> DataFrame:
-    """Price in force per distinct (product_ref, day): an interval (as-of) lookup.
+def with_period_price(sales: DataFrame, price_history: DataFrame, last_day: Column, bucket_days: int = 366) -> DataFrame:
+    """Add to daily ``sales`` the ``price`` in force that day, null if none was.
 
-    ``lines`` carries ``product_ref`` and ``day``.  Periods cover start to end
-    inclusive (open end: forever); among covering periods the latest start wins,
-    then the larger history id.  The lookup runs on distinct (product, day)
-    keys, and periods are spread over fixed-width day buckets so the join is an
-    equi-join on (product, bucket) followed by an exact range filter, instead of
-    comparing a day with every period of its product.
+    ``sales`` has one row per (product_ref, day), with ``units`` and ``lines``.
+    Periods cover start to end inclusive (open end: forever); among covering
+    periods the latest start wins, then the larger history id.  Periods are
+    spread over fixed-width day buckets, up to ``last_day``, so that the join is
+    by (product, bucket) and a day never meets every period of its product.
     """
-    keys = lines.select("product_ref", "day").distinct()
-    epoch = F.lit(dt.date(1970, 1, 1))
 
     def bucket(c: Column) -> Column:
-        return F.floor(F.datediff(c, epoch) / bucket_days)
+        return F.floor(F.unix_date(c) / bucket_days)
 
-    last_day = keys.agg(F.max("day")).scalar()
-    # Open periods, and periods running past the last day asked for, stop there.
     upper = F.greatest(F.least(F.coalesce("end_date", last_day), last_day), F.col("start_date"))
-    periods = price_history.where(
-        F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date"))
-    ).select(
-        "product_ref",
+    periods = price_history.where("end_date IS NULL OR end_date >= start_date").select(
+        F.col("product_ref").alias("priced_ref"),
         "history_id",
         "sell_price",
         "start_date",
         "end_date",
-        F.explode(
-            F.sequence(bucket(F.col("start_date")), bucket(upper))
-        ).alias("bucket"),
+        F.explode(F.sequence(bucket(F.col("start_date")), bucket(upper))).alias("bucket"),
     )
-    candidates = keys.withColumn("bucket", bucket(F.col("day"))).join(
-        periods, ["product_ref", "bucket"]
-    ).where(
-        (F.col("start_date") <= F.col("day"))
+    covers = (
+        (F.col("product_ref") == F.col("priced_ref"))
+        & (bucket(F.col("day")) == F.col("bucket"))
+        & (F.col("start_date") <= F.col("day"))
         & (F.col("end_date").isNull() | (F.col("end_date") >= F.col("day")))
     )
-    return candidates.groupBy("product_ref", "day").agg(
-        F.max_by("sell_price", F.struct("start_date", "history_id")).alias("price")
+    return (
+        sales.join(periods, covers, "left")
+        .groupBy("product_ref", "day", "units", "lines")
+        .agg(F.max_by("sell_price", F.struct("start_date", "history_id")).alias("price"))
     )
 
 
 def revenue_at_period_price(spark: SparkSession, source: Source) -> DataFrame:
-    """Monthly revenue of order lines priced by the price period in force on the order date."""
+    """Monthly revenue of order lines priced by the price period in force on the order date.
+
+    Lines are summed per product and day first; only those sums are priced.
+    """
     t = tables_from(spark, source)
-    orders = (
-        _dated_current(t)
-        .where(not_cancelled())
-        .select("order_id", F.col("registration_date").alias("day"))
+    orders = dated_orders(t, not_cancelled().alias("live")).where("live").select("order_id", F.col("registration_date").alias("day"))
+    sales = (
+        t["order_line"]
+        .join(orders, "order_id")
+        .groupBy("product_ref", "day")
+        .agg(F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("lines"))
     )
-    lines = t["order_line"].select("order_id", "product_ref", "quantity").join(orders, "order_id")
-    prices = period_price_on(lines, t["price_history"])
+    last_day = t["sales_order"].agg(F.max("registration_date")).scalar()
+    priced = F.col("price").isNotNull()
     return (
-        lines.join(prices, ["product_ref", "day"], "left")
+        with_period_price(sales, t["price_history"], last_day)
         .groupBy(month_start("day").alias("month_start"))
         .agg(
-            F.sum(F.col("quantity") * F.col("price")).cast("decimal(38,2)").alias("revenue"),
-            F.count("price").alias("priced_lines"),
-            F.count(F.when(F.col("price").isNull(), 1)).alias("unpriced_lines"),
+            F.sum(F.col("units") * F.col("price")).cast("decimal(38,2)").alias("revenue"),
+            F.sum(F.when(priced, F.col("lines")).otherwise(0)).alias("priced_lines"),
+            F.sum(F.when(priced, 0).otherwise(F.col("lines"))).alias("unpriced_lines"),
         )
     )
 
@@ -493,8 +495,8 @@ def pending_backlog_age(
     t = tables_from(spark, source)
     day = F.lit(as_of_date(as_of))
     orders = (
-        current_orders(t["sales_order"])
-        .where((F.col("status") == PENDING) & (F.col("registration_date") <= day))
+        dated_orders(t, "salesperson_id", (F.col("status") == PENDING).alias("pending"))
+        .where(F.col("pending") & (F.col("registration_date") <= day))
         .join(seller_sites(t["employee"]), "salesperson_id")
         .withColumn("bucket", _age_bucket(days_between("registration_date", day)))
     )
@@ -532,7 +534,7 @@ def unshipped_orders(
     t = tables_from(spark, source)
     day = F.lit(as_of_date(as_of))
     return (
-        current_orders(t["sales_order"])
+        dated_orders(t, "salesperson_id", "status")
         .where(not_cancelled() & (F.col("registration_date") <= day))
         .join(t["dispatch_note"].select("order_id"), "order_id", "left_anti")
         .select(

@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroom.functions.columns import as_date
 from stockroom.operators.relational import split_self_join
+from stockroom.session import work_dir
 from stockroom.sources.tables import Source, tables_from
 
 EPOCH = dt.date(1970, 1, 1)
@@ -103,3 +105,54 @@ SELECT o.history_id, o.product_ref, o.sell_price AS open_price, p.current_sell_p
 FROM o JOIN product p ON p.product_ref = o.product_ref JOIN n ON n.product_ref = o.product_ref
 WHERE p.current_sell_price IS NULL OR p.current_sell_price <> o.sell_price
 """
+
+
+def update_price_history(
+    spark: SparkSession, source: Source, as_of: str | dt.date = "2021-01-01", target: str | None = None
+) -> DataFrame:
+    """Write a price history that agrees with the current prices, and return it.
+
+    Open periods that started before ``as_of`` at another price end on the day
+    before; every product left without an open period at its current price gets
+    one from ``as_of``.  ``change`` tells closed, new and kept periods apart.
+    Updating the result again changes nothing.
+    """
+    t = tables_from(spark, source)
+    day = F.lit(as_date(as_of))
+    current = t["product"].where("current_sell_price IS NOT NULL").select("product_ref", "current_sell_price")
+    history = t["price_history"].select("history_id", "product_ref", "sell_price", "start_date", "end_date")
+    outdated = (
+        F.col("end_date").isNull() & (F.col("start_date") < day) & (F.col("sell_price") != F.col("current_sell_price"))
+    )
+    updated = (
+        history.join(current, "product_ref", "left")
+        .withColumn("change", F.when(outdated, "closed").otherwise("kept"))
+        .withColumn("end_date", F.when(outdated, F.date_sub(day, 1)).otherwise(F.col("end_date")))
+        .select(*history.columns, "change")
+    )
+    up_to_date = history.where("end_date IS NULL").select("product_ref", F.col("sell_price").alias("current_sell_price"))
+    last_id = F.coalesce(history.agg(F.max("history_id")).scalar(), F.lit(0))
+    opened = current.join(up_to_date, ["product_ref", "current_sell_price"], "left_anti").select(
+        (last_id + 1 + F.monotonically_increasing_id()).alias("history_id"),
+        "product_ref",
+        F.col("current_sell_price").alias("sell_price"),
+        day.alias("start_date"),
+        F.lit(None).cast("date").alias("end_date"),
+        F.lit("new").alias("change"),
+    )
+    target = target or work_dir(spark, "price-history")
+    updated.unionByName(opened).write.parquet(target)
+    return spark.read.parquet(target).select("product_ref", "sell_price", "start_date", "end_date", "change")
+
+
+UPDATE_PRICE_HISTORY_SQL = """
+WITH c AS (SELECT product_ref, current_sell_price AS price FROM product WHERE current_sell_price IS NOT NULL),
+h AS (SELECT p.*, p.end_date IS NULL AND p.start_date < DATE '2021-01-01' AND p.sell_price <> c.price AS outdated
+      FROM price_history p LEFT JOIN c ON c.product_ref = p.product_ref)
+SELECT product_ref, sell_price, start_date, CASE WHEN outdated THEN DATE '2020-12-31' ELSE end_date END AS end_date,
+       CASE WHEN outdated THEN 'closed' ELSE 'kept' END AS change FROM h
+UNION ALL
+SELECT product_ref, price, DATE '2021-01-01', NULL, 'new' FROM c
+WHERE NOT EXISTS (SELECT 1 FROM price_history p WHERE p.product_ref = c.product_ref AND p.end_date IS NULL
+                  AND p.sell_price = c.price)
+"""

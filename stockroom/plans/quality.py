@@ -24,8 +24,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from stockroom.functions.columns import invalid_time_text, key_text, named_flags, time_text_seconds
+from stockroom.functions.columns import invalid_text, key_text, named_flags, time_text_seconds, typed_value
 from stockroom.sources.schema import LOAD_ORDER, SPECS, TableSpec, references_within
 from stockroom.sources.tables import Source, tables_from
 
@@ -63,19 +64,19 @@ def apply_defaults(df: DataFrame, spec: TableSpec, today: dt.date | None = None)
 
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Convert raw columns to their stored types (time-of-day text to seconds)."""
+    """Convert raw columns to their stored types: times of day to seconds, dates with times to timestamps."""
     cols = []
     for c in spec.columns:
         target = spec.typed_columns.get(c.name)
         if target is None:
             cols.append(F.col(c.name))
         else:
-            cols.append(time_text_seconds(c.name).cast(target).alias(c.name))
+            cols.append(typed_value(c.name, target).cast(target).alias(c.name))
     return df.select(*cols)
 
 
 def type_flags(spec: TableSpec) -> list[tuple[str, Column]]:
-    return [(f"type:{name}", invalid_time_text(name)) for name in spec.typed_columns]
+    return [(f"type:{name}", invalid_text(name, target)) for name, target in spec.typed_columns.items()]
 
 
 def not_null_flags(spec: TableSpec) -> list[tuple[str, Column]]:
@@ -132,7 +133,7 @@ def conform_types(spark: SparkSession, source: Source) -> DataFrame:
         "dispatch_id",
         "creation_time",
         time_text_seconds("creation_time").alias("seconds"),
-        invalid_time_text("creation_time").alias("violation"),
+        invalid_text("creation_time", T.IntegerType()).alias("violation"),
     )
 
 

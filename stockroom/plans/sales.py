@@ -124,18 +124,15 @@ def big_sellers_without_product(
     """
     t = tables_from(spark, source)
     prices = t["product"].select("product_ref", "current_sell_price")
+    in_period = t["sales_order"].where(in_year("registration_date", year))
     line_value = (
         t["order_line"]
+        .join(in_period.select("order_id"), "order_id", "left_semi")
         .join(prices, "product_ref")
         .groupBy("order_id")
         .agg(F.sum(F.col("quantity") * F.col("current_sell_price")).alias("value"))
     )
-    order_rows = (
-        t["sales_order"]
-        .where(in_year("registration_date", year))
-        .groupBy("order_id", "salesperson_id")
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
+    order_rows = in_period.groupBy("order_id", "salesperson_id").agg(F.count(F.lit(1)).alias("copies"))
     high = (
         order_rows.join(line_value, "order_id")
         .where(F.col("value") * F.col("copies") > F.lit(Decimal(min_order_value)))

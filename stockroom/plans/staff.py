@@ -1,11 +1,10 @@
 """Reporting lines: who supervises whom, directly and through any number of steps.
 
 Supervisor links may name nobody and may loop.  The full chain of every
-employee is found breadth-first: each step joins the newest pairs with the
-one-row-per-employee link table, so a step costs one shuffle join however deep
-the tree is.  Each level is checkpointed to the shared checkpoint folder,
-which keeps the plan short and lets a lost executor recompute from the last
-level rather than from the start.
+employee is found by joining known paths end to end, which doubles their length
+each round.  Each round is checkpointed to the shared checkpoint folder, which
+keeps the plan short and lets a lost executor recompute from the last round
+rather than from the start.
 """
 
 from __future__ import annotations
@@ -76,46 +75,37 @@ GROUP BY r.supervisor_id
 """
 
 
-def supervisor_pairs(employee: DataFrame, max_depth: int | None = None) -> DataFrame:
+def supervisor_pairs(employee: DataFrame) -> DataFrame:
     """Every (employee_id, ancestor_id, depth) reachable along supervisor links.
 
-    ``depth`` is the fewest links needed.  The search stops when a step finds
-    no new pair, which also ends loops once every id on them is reached.
-    ``max_depth`` optionally bounds the number of steps.
+    ``depth`` is the fewest links needed.  Each round doubles the length of the
+    paths: those of the full length known so far are continued by every known
+    path from their end.  Only pairs not seen before are kept, which also ends
+    loops, so a tree of depth d takes about log2(d) rounds.
     """
-    spark = employee.sparkSession
-    checkpoint_root(spark)
-    links = employee.where(F.col("supervisor_id").isNotNull()).select(
-        F.col("employee_id").alias("via"), F.col("supervisor_id").alias("next_id")
+    checkpoint_root(employee.sparkSession)
+    pairs = (
+        employee.where(F.col("supervisor_id").isNotNull())
+        .select("employee_id", F.col("supervisor_id").alias("ancestor_id"), F.lit(1).alias("depth"))
+        .distinct()
+        .checkpoint()
     )
-    frontier = links.select(
-        F.col("via").alias("employee_id"),
-        F.col("next_id").alias("ancestor_id"),
-        F.lit(1).alias("depth"),
-    ).distinct().checkpoint()
-    levels = [frontier]
-    depth = 1
-    while max_depth is None or depth < max_depth:
-        seen = levels[0].select("employee_id", "ancestor_id")
-        for level in levels[1:]:
-            seen = seen.unionByName(level.select("employee_id", "ancestor_id"))
-        step = (
-            frontier.join(links, frontier["ancestor_id"] == links["via"])
-            .select("employee_id", F.col("next_id").alias("ancestor_id"))
-            .distinct()
-            .join(seen, ["employee_id", "ancestor_id"], "left_anti")
-            .withColumn("depth", F.lit(depth + 1))
+    newest, length = pairs, 1
+    while not (longest := newest.where(F.col("depth") == length)).isEmpty():
+        onward = pairs.select(
+            F.col("employee_id").alias("ancestor_id"), F.col("ancestor_id").alias("next_id"), "depth"
+        )
+        newest = (
+            longest.drop("depth")
+            .join(onward, "ancestor_id")
+            .groupBy("employee_id", F.col("next_id").alias("ancestor_id"))
+            .agg((F.min("depth") + length).alias("depth"))
+            .join(pairs.drop("depth"), ["employee_id", "ancestor_id"], "left_anti")
             .checkpoint()
         )
-        if step.isEmpty():
-            break
-        levels.append(step)
-        frontier = step
-        depth += 1
-    result = levels[0]
-    for level in levels[1:]:
-        result = result.unionByName(level)
-    return result.select("employee_id", "ancestor_id", F.col("depth").cast("int").alias("depth"))
+        pairs = pairs.unionByName(newest)
+        length *= 2
+    return pairs
 
 
 def supervisor_chain(spark: SparkSession, source: Source) -> DataFrame:
@@ -172,16 +162,13 @@ def supervisor_cycles(spark: SparkSession, source: Source) -> DataFrame:
     """Employees on a loop of supervisor links, the loop's length and its smallest member id."""
     t = tables_from(spark, source)
     pairs = supervisor_pairs(t["employee"])
-    on_loop = pairs.where(F.col("employee_id") == F.col("ancestor_id")).select(
-        "employee_id", F.col("depth").alias("cycle_length")
-    )
-    back = pairs.select(
-        F.col("ancestor_id").alias("employee_id"), F.col("employee_id").alias("ancestor_id")
-    )
-    mates = pairs.select("employee_id", "ancestor_id").join(back, ["employee_id", "ancestor_id"])
-    first = mates.groupBy("employee_id").agg(F.min("ancestor_id").alias("mate"))
-    return on_loop.join(first, "employee_id").select(
-        "employee_id",
-        F.least("employee_id", "mate").alias("cycle_id"),
-        F.col("cycle_length").cast("int").alias("cycle_length"),
+    own = F.col("employee_id") == F.col("ancestor_id")
+    # Everyone above a member of a loop is on that loop too.
+    return (
+        pairs.groupBy("employee_id")
+        .agg(
+            F.min("ancestor_id").alias("cycle_id"),
+            F.min(F.when(own, F.col("depth"))).alias("cycle_length"),
+        )
+        .where(F.col("cycle_length").isNotNull())
     )

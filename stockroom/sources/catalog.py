@@ -9,6 +9,7 @@ rows already in the catalog table, and appends it only when nothing breaks.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,14 @@ from stockroom.plans.quality import annotate, apply_defaults, conform
 from stockroom.sources.schema import ALL_TABLES, SPECS
 
 
-def create_tables(spark: SparkSession, database: str, location: str) -> list[str]:
-    """Create the database and every declared table, typed and empty, parents first; safe to repeat."""
+def create_tables(
+    spark: SparkSession, database: str, location: str, tables: Sequence[str] = ALL_TABLES
+) -> list[str]:
+    """Create the database and the declared tables, typed and empty, parents first; safe to repeat."""
     location = location.rstrip("/")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     names = []
-    for name in ALL_TABLES:
+    for name in tables:
         full = f"{database}.{name}"
         if not spark.catalog.tableExists(full):
             spark.catalog.createTable(
@@ -64,7 +67,7 @@ def load_rows(
     return int(violations)
 
 
-def drop_tables(spark: SparkSession, database: str) -> None:
-    """Drop every table, children before parents; safe to repeat."""
-    for name in reversed(ALL_TABLES):
+def drop_tables(spark: SparkSession, database: str, tables: Sequence[str] = ALL_TABLES) -> None:
+    """Drop the tables, children before parents; safe to repeat."""
+    for name in reversed(tables):
         spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")

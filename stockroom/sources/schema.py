@@ -66,6 +66,8 @@ class TableSpec:
     defaults: dict = field(default_factory=dict)
     # Columns that arrive as text and are stored in another type.
     typed_columns: dict = field(default_factory=dict)
+    # The landing file's name where it is not the table's.
+    feed: str | None = None
 
     @property
     def schema(self) -> T.StructType:
@@ -198,6 +200,7 @@ _add(
         ),
         key=("customer_id",),
         references=(_ref("id_geo_zone", "geo_zone"),),
+        feed="client",
     )
 )
 _add(
@@ -329,11 +332,12 @@ _add(
             Column("transport_id", KEY),
             Column("carrier_id", KEY),
             Column("dispatch_id", KEY),
-            Column("transport_datetime", T.TimestampNTZType()),
+            Column("transport_datetime", TEXT),
             Column("hours_used", T.DecimalType(5, 2), nullable=True),
         ),
         key=("transport_id",),
         references=(_ref("carrier_id", "carrier"), _ref("dispatch_id", "dispatch_note")),
+        typed_columns={"transport_datetime": T.TimestampNTZType()},
     )
 )
 
@@ -341,9 +345,9 @@ _add(
 # the reverse is a valid drop order.
 ALL_TABLES: tuple[str, ...] = tuple(SPECS)
 
-# The tables that arrive as raw landing files, parents before children.  A
+# The tables of the order and stock feeds, parents before children.  A
 # reference is checked only when its parent is among the tables checked
-# together, so orders are not checked against customers that never land.
+# together, so orders are not checked against customers here.
 LOAD_ORDER: tuple[str, ...] = (
     "geo_zone",
     "warehouse",
@@ -360,6 +364,10 @@ LOAD_ORDER: tuple[str, ...] = (
 )
 
 
+# The tables of the transport feeds, loaded apart from the others.
+TRANSPORT_TABLES: tuple[str, ...] = ("carrier", "customer", "transport")
+
+
 def references_within(spec: TableSpec, tables) -> tuple[Reference, ...]:
     """The spec's references whose parent table is among ``tables``."""
     return tuple(r for r in spec.references if r.parent in tables)

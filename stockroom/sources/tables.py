@@ -8,9 +8,10 @@ or a folder path, in which case each table is read lazily from
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Union
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.sources.schema import LOAD_ORDER, SPECS
@@ -25,7 +26,8 @@ class RawTables(Mapping):
         self._frames: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        spec = SPECS.get(name)
+        return f"{self.folder}/{spec and spec.feed or name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -56,3 +58,13 @@ def tables_from(spark: SparkSession, source: Source) -> Mapping:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw table of a folder with its declared schema."""
     return RawTables(spark, folder)[name]
+
+
+def if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` gives, or None if its folder does not exist yet."""
+    try:
+        return read()
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -17,7 +17,7 @@ import pytest
 from stockroom.session import build_session
 from stockroom.sources.schema import LOAD_ORDER
 
-TABLES = list(LOAD_ORDER)
+TABLES = [*LOAD_ORDER, "carrier", "client", "transport"]
 
 
 def data_dir(scale: str = "sf0.01") -> str:
