@@ -23,7 +23,7 @@ def test_transport_feed_stores_every_row_once_with_its_reasons(spark, sf_dir, du
     found = Counter((r.table_name, reason) for r in rows for reason in r.reasons)
     expected = {
         ("transport", "not_null:transport_datetime"): "SELECT COUNT(*) FROM transport WHERE transport_datetime IS NULL",
-        ("transport", "type:transport_datetime"): r"""SELECT COUNT(*) FROM transport WHERE NOT (
+        ("transport", "type:transport_datetime"): r"""SELECT COUNT(*) FROM transport WHERE transport_datetime IS NOT NULL AND NOT (
             regexp_full_match(trim(transport_datetime, chr(9) || ' '), '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
             AND TRY_CAST(trim(transport_datetime, chr(9) || ' ') AS TIMESTAMP) IS NOT NULL)""",
         ("carrier", "unique:nif"): "SELECT COUNT(*) FROM carrier WHERE nif IN (SELECT nif FROM carrier GROUP BY nif HAVING COUNT(*) > 1)",
