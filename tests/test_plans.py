@@ -93,3 +93,27 @@ def test_global_window_only_over_top_k_rows(spark, sf_dir):
     lines = window_lines(plan)
     assert lines and not any(is_partitioned(line) for line in lines)
     assert "TakeOrderedAndProject" in plan
+
+
+HASHED = [
+    orders.monthly_product_volume,
+    orders.order_status_mix,
+    orders.salesperson_monthly_orders,
+    orders.customer_order_frequency,
+    orders.margin_by_product,
+    orders.pending_backlog_age,
+    logistics.dispatch_lag_histogram,
+]
+
+
+@pytest.mark.parametrize("report", HASHED, ids=[r.__name__ for r in HASHED])
+def test_current_orders_are_hashed_and_read_only_what_is_needed(spark, sf_dir, report):
+    plan = plan_of(report(spark, sf_dir))
+    assert "SortAggregate" not in plan
+    scans = [line for line in plan.split("\n") if "FileScan" in line and "loaded_at" in line]
+    assert scans and all(line.split("ReadSchema")[1].count(":") <= 6 for line in scans)
+
+
+def test_priced_revenue_reads_the_lines_once(spark, sf_dir):
+    plan = plan_of(orders.revenue_at_period_price(spark, sf_dir))
+    assert plan.count("order_line.parquet") == 1
