@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from stockroom.functions.columns import key_text
 from stockroom.plans.quality import annotate, apply_defaults, conform
 from stockroom.session import work_dir
-from stockroom.sources.schema import LOAD_ORDER, SPECS, TRANSPORT_TABLES
+from stockroom.sources.schema import LOAD_ORDER, SPECS, TRANSPORT_TABLES, references_within
 from stockroom.sources.tables import Source, if_present, tables_from
 
 COMMIT_SCHEMA = T.StructType(
@@ -225,7 +225,9 @@ def run_quarantine(
 
     References to tables other than the ``known`` ones are not checked.
     """
-    stored = store.stored(known)
+    tables = list(tables)
+    parents = {ref.parent for name in tables for ref in references_within(SPECS[name], known)}
+    stored = store.stored({*tables, *parents})
 
     def load_one(name: str) -> None:
         found, files, rows = store.incoming(t, source, name, batch)
