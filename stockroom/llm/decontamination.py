@@ -1,7 +1,7 @@
 """Finding benchmark items inside documents.
 
-Every item is sought with windows of its own size.  A window and the items of
-that size get SimHash fingerprints over their five-word shingles; a multi-index
+Every item is sought with windows of its own size; a document shorter than the
+item is one window as a whole.  A window and the items of the size sought get SimHash fingerprints over their five-word shingles; a multi-index
 over 16 blocks of four bits finds every pair of fingerprints within 15 bits,
 since two such fingerprints agree in at least one block.  Pairs are then
 verified by the exact similarity of their shingles, weighted by occurrence.
@@ -105,22 +105,27 @@ def find_benchmark_items(
     )
     sizes = sorted(row[0] for row in known.select(F.size("grams")).distinct().collect())
     bits, present = _shingle_filter(known)
-    least = {size: math.ceil(2 * similarity * size / (1 + similarity) - 1e-9) for size in sizes}
+
+    def least(window: int, size: int) -> int:
+        """Shingles that a window must share with an item of a size to be as similar as asked."""
+        return math.ceil(similarity * (window + size) / (1 + similarity) - 1e-9)
 
     def listed_at(grams: np.ndarray, size: int) -> np.ndarray:
         cell = filter_cells(grams, size, bits)
         return (present[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
     def likely(grams: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Start and size of the windows with enough shingles of items of that size."""
+        """Start of the windows with enough shingles of items of a size, and that size."""
         hits = np.flatnonzero(listed_at(grams, 0))
         for size in sizes:
-            if size > len(grams) or least[size] > len(hits):
+            window = min(size, len(grams))
+            shared = least(window, size)
+            if shared > len(hits):
                 break
             own = hits[listed_at(grams[hits], size)]
-            if len(own) >= least[size]:
+            if len(own) >= shared:
                 before = np.cumsum(np.bincount(own + 1, minlength=len(grams) + 1))
-                for start in np.flatnonzero(before[size:] - before[:-size] >= least[size]):
+                for start in np.flatnonzero(before[window:] - before[:-window] >= shared):
                     yield int(start), size
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,8 +135,8 @@ def find_benchmark_items(
                 rows = []
                 for at, size in likely(grams):
                     inside = grams[at : at + size]
-                    place = int(starts[at]), int(ends[at + size - 1])
-                    rows.append((doc, *place, simhash(inside), inside.view(np.int64).tolist()))
+                    place = int(starts[at]), int(ends[at + len(inside) - 1])
+                    rows.append((doc, *place, size, simhash(inside), inside.view(np.int64).tolist()))
                 for first in range(0, len(rows), 1000):
                     columns = zip(*rows[first : first + 1000])
                     yield pa.record_batch(
@@ -145,32 +150,35 @@ def find_benchmark_items(
             ("doc", pa.string() if id_type[0].dataType == T.StringType() else pa.int64()),
             ("start", pa.int64()),
             ("end", pa.int64()),
+            ("size", pa.int32()),
             ("print", pa.int64()),
             ("grams", pa.list_(pa.int64())),
         ]
     )
     id_name = "string" if id_type[0].dataType == T.StringType() else "bigint"
     found = texts.withColumn("doc", F.col("doc").cast(id_name)).mapInArrow(
-        windows, f"doc {id_name}, start bigint, end bigint, print bigint, grams array<bigint>"
+        windows, f"doc {id_name}, start bigint, end bigint, size int, print bigint, grams array<bigint>"
     ).checkpoint()
 
     # Copies of a passage give equal windows, which are compared once.
-    distinct = found.select("print", "grams").distinct()
+    distinct = found.select("size", "print", "grams").distinct()
     alike = F.udf(weighted_similarity, T.DoubleType())
     prints = F.udf(lambda grams: simhash(np.array(grams, np.int64).view(np.uint64)), T.LongType())
-    indexed = known.select("item_id", F.col("grams").alias("item"), prints("grams").alias("item_print"))
+    indexed = known.select(
+        "item_id", F.size("grams").alias("size"), F.col("grams").alias("item"), prints("grams").alias("item_print")
+    )
     pairs = (
-        _in_blocks(distinct, "print", "grams")
-        .join(_in_blocks(indexed, "item_print", "item"), ["size", "block", "part"])
+        _in_blocks(distinct, "print")
+        .join(_in_blocks(indexed, "item_print"), ["size", "block", "part"])
         .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= MOST_BITS)
-        .select("print", "grams", "item_id", "item")
+        .select("size", "print", "grams", "item_id", "item")
         .distinct()
-        .select("print", "grams", "item_id", alike("grams", "item").alias("similarity"))
+        .select("size", "print", "grams", "item_id", alike("grams", "item").alias("similarity"))
         .where(F.col("similarity") >= similarity)
     )
     best = F.struct("similarity", (-F.col("start")).alias("before"), "end")
     return (
-        found.join(pairs, ["print", "grams"])
+        found.join(pairs, ["size", "print", "grams"])
         .groupBy("doc", "item_id")
         .agg(F.max(best).alias("best"))
         .select(
@@ -207,13 +215,13 @@ def _shingle_filter(known: DataFrame) -> tuple[int, np.ndarray]:
     return bits, present
 
 
-def _in_blocks(prints: DataFrame, print_col: str, grams_col: str) -> DataFrame:
+def _in_blocks(prints: DataFrame, print_col: str) -> DataFrame:
     """One row for each block of bits of every fingerprint."""
     width = 64 // BLOCKS
     parts = F.array(
         *(F.shiftright(print_col, width * b).bitwiseAND(F.lit((1 << width) - 1)) for b in range(BLOCKS))
     )
-    return prints.select("*", F.size(grams_col).alias("size"), F.posexplode(parts).alias("block", "part"))
+    return prints.select("*", F.posexplode(parts).alias("block", "part"))
 
 
 def documents_with_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
