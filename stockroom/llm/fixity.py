@@ -4,7 +4,8 @@ Every WARC record is hashed where it lies; only digests move.  The records of an
 archive are grouped by ranges of their offsets, and ranges by larger ranges, up
 to one root.  Two replicas of an archive are intact if their roots agree;
 otherwise only the children of nodes that differ are compared, level by level,
-down to the damaged records.
+down to the damaged records.  A replica's records take the places that they have
+in the original, so that a shorter or missing one does not move all later ones.
 """
 
 from __future__ import annotations
@@ -43,7 +44,10 @@ def warc_records(pages: DataFrame) -> DataFrame:
 
 
 def record_digests(records: DataFrame) -> DataFrame:
-    """Offset, length and SHA-256 of every record, in the order of page ids within an archive."""
+    """Offset, length and SHA-256 of every record, in the order of page ids within an archive.
+
+    ``copy`` numbers the records of one page.
+    """
     digests = records.select(
         "archive", "page_id", F.octet_length("record").cast("long").alias("length"), F.sha2("record", 256).alias("hash")
     )
@@ -52,7 +56,17 @@ def record_digests(records: DataFrame) -> DataFrame:
         .orderBy("page_id", "hash")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    return digests.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
+    of_page = Window.partitionBy("archive", "page_id").orderBy("hash")
+    return digests.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0))).withColumn(
+        "copy", F.row_number().over(of_page)
+    )
+
+
+def placed_like(digests: DataFrame, original: DataFrame) -> DataFrame:
+    """Give records the offsets of the same pages in the original; added ones keep their own."""
+    key = ["archive", "page_id", "copy"]
+    places = original.select(*key, F.col("offset").alias("place"))
+    return digests.join(places, key, "left").withColumn("offset", F.coalesce("place", "offset")).drop("place")
 
 
 def merkle_levels(digests: DataFrame) -> list[DataFrame]:
@@ -81,6 +95,7 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
 
     Returns ``archive, offset, length, page_id`` and ``damage``: ``changed``,
     ``missing`` (only in the original) or ``added`` (only in the replica).
+    Offset and length are those in the original, or in the replica if added.
     Equal replicas and empty tables give no rows.  A record without an archive
     or page id is ignored, and repeated records count one by one.
     """
@@ -89,6 +104,7 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
         record_digests(records.where("archive is not null and page_id is not null")).checkpoint()
         for records in (original, replica)
     )
+    theirs = placed_like(theirs, ours).checkpoint()
     left, right = merkle_levels(ours), merkle_levels(theirs)
     while len(left) != len(right):
         shorter = min(left, right, key=len)
@@ -110,14 +126,24 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
         side.select(*inside).join(suspects, ["archive", "parent"], "left_semi").drop("parent")
         for side in (ours, theirs)
     )
-    key = ["archive", "offset", "page_id"]
-    pairs = a.withColumnsRenamed({"hash": "ours", "length": "length_ours"}).join(
-        b.withColumnsRenamed({"hash": "theirs", "length": "length_theirs"}), key, "full"
+    # Intact records cancel out first, so that a page's other records pair up right.
+    a, b = (
+        side.withColumn("copy", F.row_number().over(Window.partitionBy("archive", "page_id", "hash").orderBy("offset")))
+        for side in (a, b)
+    )
+    same, key = ["archive", "page_id", "hash", "copy"], ["archive", "page_id", "nth"]
+    nth = F.row_number().over(Window.partitionBy("archive", "page_id").orderBy("offset", "hash"))
+    lost, found = (
+        side.join(other.select(same), same, "left_anti").select(
+            "archive", "page_id", nth.alias("nth"), F.struct("offset", "length").alias(name)
+        )
+        for side, other, name in ((a, b, "ours"), (b, a, "theirs"))
     )
-    return pairs.where("not ours <=> theirs").select(
+    place = F.coalesce("ours", "theirs")
+    return lost.join(found, key, "full").select(
         "archive",
-        "offset",
-        F.coalesce("length_ours", "length_theirs").alias("length"),
+        place["offset"].alias("offset"),
+        place["length"].alias("length"),
         "page_id",
         F.when(F.col("theirs").isNull(), "missing").when(F.col("ours").isNull(), "added").otherwise("changed").alias("damage"),
     )
