@@ -22,8 +22,13 @@ from stockroom.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any recognisable language: no text or not one letter."""
+    """Drop documents without any recognisable language: no text or not one letter.
+
+    If no document is labelled, there is no language to tell, and letters alone decide.
+    """
     model = fit(docs.where(~held_out()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     known = identify(docs, model).where(F.col("lang_pred") != UNKNOWN)
     return known.select(docs.columns)
 
