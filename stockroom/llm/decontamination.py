@@ -2,8 +2,8 @@
 
 Every item is sought with windows of its own size; a document shorter than the
 item is one window as a whole.  A window and the items of the size sought get SimHash fingerprints over their five-word shingles; a multi-index
-over 16 blocks of four bits finds every pair of fingerprints within 15 bits,
-since two such fingerprints agree in at least one block.  Pairs are then
+over 20 blocks of three or four bits finds every pair of fingerprints within 19
+bits, since two such fingerprints agree in at least one block.  Pairs are then
 verified by the exact similarity of their shingles, weighted by occurrence.
 
 Fingerprinting every window of every size would read each text hundreds of
@@ -30,7 +30,7 @@ from stockroom.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BLOCKS = 16
+BLOCKS = 20
 MOST_BITS = BLOCKS - 1
 #: The filter has 64 bits for every item shingle, up to 16 MB in all.
 FILTER_BITS = (12, 27)
@@ -217,9 +217,12 @@ def _shingle_filter(known: DataFrame) -> tuple[int, np.ndarray]:
 
 def _in_blocks(prints: DataFrame, print_col: str) -> DataFrame:
     """One row for each block of bits of every fingerprint."""
-    width = 64 // BLOCKS
+    edges = [64 * b // BLOCKS for b in range(BLOCKS + 1)]
     parts = F.array(
-        *(F.shiftright(print_col, width * b).bitwiseAND(F.lit((1 << width) - 1)) for b in range(BLOCKS))
+        *(
+            F.shiftright(print_col, low).bitwiseAND(F.lit((1 << (high - low)) - 1))
+            for low, high in zip(edges, edges[1:])
+        )
     )
     return prints.select("*", F.posexplode(parts).alias("block", "part"))
 
