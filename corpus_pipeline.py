@@ -34,10 +34,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    groups = near_duplicates(docs, shingle_words=3, max_bits=3)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of every group of near-duplicates: the one with the smallest id.
+
+    If that id repeats within the group, one of its rows stays.  A document
+    without an id stays only if no other of its group has one, and then alone.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.xxhash64("text").alias("hash"))
+    keyed = docs.withColumn("row key", key)
+    groups = near_duplicates(keyed, id_col="row key", shingle_words=3, max_bits=3)
+    kept = groups.where(F.col("row key") == F.col("component_id")).select("row key").distinct()
+    return keyed.join(kept, "row key", "left_semi").dropDuplicates(["row key"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
