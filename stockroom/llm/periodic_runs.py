@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stockroom.llm.record_batches import cut_by_bytes
 from stockroom.llm.suffix_tree import CommonPrefixes, SuffixTree
 
+#: Texts are searched together up to so many bytes.
+BYTES_AT_ONCE = 1 << 20
 #: Passages with repeats share a tree until they have so many words.
 WORDS_PER_TREE = 30_000
+#: Sequences of three words are counted in so many places, as a power of 2.
+COUNT_BITS = 21
 
 def runs_of(sequence: np.ndarray, words: int = 6, repeats: int = 4) -> np.ndarray:
     """Start, length and period of all runs of numbers, by start and then period.
@@ -80,8 +85,9 @@ def _repetitive_passages(words: np.ndarray, text: np.ndarray, least: int) -> Ite
     for part in (text[:-2], words[:-2], words[1:-1], words[2:]):
         three = (three ^ part.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
         three ^= three >> np.uint64(29)
-    _, place, times = np.unique(three, return_inverse=True, return_counts=True)
-    often = inside & (times[place] >= least)
+    # Two sequences may share a count, which at worst lets through a passage without runs.
+    place = (three >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+    often = inside & (np.bincount(place)[place] >= least)
     # Neighbouring stretches of two texts must not join.
     edges = np.diff(np.concatenate([[False], often, [False]]).astype(np.int8))
     for start, stop in zip(np.flatnonzero(edges == 1).tolist(), (np.flatnonzero(edges == -1) + 2).tolist()):
@@ -99,7 +105,7 @@ def runs_in_texts(texts: list[bytes | None], words: int = 6, repeats: int = 4) -
     split = [(text or b"").split() for text in texts]
     length = np.array([len(each) for each in split], np.int64)
     first = np.cumsum(length) - length
-    flat = np.fromiter((numbers[word] for each in split for word in each), np.int64, int(length.sum()))
+    flat = np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), np.int64, int(length.sum()))
     text_of = np.repeat(np.arange(len(texts)), length)
     least = min(repeats - 1, max(words, repeats) - 2)
 
@@ -166,7 +172,7 @@ def find_runs(
     run_type = pa.struct([(name, pa.int64()) for name in ("start", "length", "period")])
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(cut_by_bytes(b, b.num_columns - 1, BYTES_AT_ONCE) for b in batches):
             results = runs_in_texts(batch.column(batch.num_columns - 1).to_pylist(), words, repeats)
             ends = np.cumsum([0, *(len(runs) for _, runs in results)])
             every = np.concatenate([np.empty((0, 3), np.int64), *(runs for _, runs in results)])

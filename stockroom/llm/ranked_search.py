@@ -23,10 +23,10 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockroom.llm.record_batches import cut_by_bytes
 from stockroom.session import work_dir
 from stockroom.sources.tables import read_table
 
@@ -106,7 +106,7 @@ class Treap:
 
     def __init__(self, masks: bytes, impacts: bytes):
         self.masks = np.append(np.frombuffer(masks, np.uint8), np.uint8(0))
-        self.impacts = np.append(np.frombuffer(impacts, np.int32), np.int32(0)).astype(np.int64)
+        self.impacts = np.append(np.frombuffer(impacts, np.int32), np.int32(0))
         filled = _BITS[self.masks]
         # Nodes are numbered level by level, so children follow in the order of their parents.
         self.children = (np.cumsum(filled) - filled + 1).astype(np.int32)
@@ -121,7 +121,7 @@ class Treap:
         found_columns, found_scores, held = [], [], np.empty(0, np.int64)
         number = count()
         start = np.zeros((1, len(rows)), np.int32)
-        queue = [(-int((self.impacts[0] * weights).sum()), next(number), 0, np.zeros(1, np.int64), start)]
+        queue = [(-int(self.impacts[0] * weights.sum()), next(number), 0, np.zeros(1, np.int64), start)]
         while queue and -queue[0][0] >= least:
             _, _, level, columns, nodes = heapq.heappop(queue)
             half = (rows >> (self.height - level - 1) & 1) * 2
@@ -149,24 +149,12 @@ class Treap:
         return columns[scores >= least], scores[scores >= least]
 
 
-def _blocks(ids: pa.Array, texts: pa.Array) -> Iterator[tuple[pa.Array, list[bytes | None]]]:
-    """Documents in ascending order of their ids, cut where a block is full."""
-    order = pc.array_sort_indices(ids)
-    sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0)).astype(np.int64)[np.asarray(order)]
-    block = (np.cumsum(sizes) - sizes) // BLOCK_BYTES
-    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(ids)]
-    for low, high in zip(cuts, cuts[1:]):
-        if high > low:
-            chosen = order.slice(low, high - low)
-            yield ids.take(chosen), texts.take(chosen).to_pylist()
-
-
 def corpus_sizes(docs: DataFrame, text_col: str = "text") -> Sizes:
     """Count the documents that have terms, and all terms."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lengths = [len(terms_of(text)) for text in batch.column(0).to_pylist()]
+            lengths = [len(terms_of(text.as_py())) for text in batch.column(0)]
             yield pa.record_batch({"documents": [sum(map(bool, lengths))], "terms": [sum(lengths)]})
 
     texts = docs.select(F.col(text_col).cast("binary").alias("text"))
@@ -183,14 +171,16 @@ def build_index(docs: DataFrame, sizes: Sizes, id_col: str = "doc_id", text_col:
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, texts in _blocks(*batch.columns):
+            for block in cut_by_bytes(batch, 1, BLOCK_BYTES):
                 numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
-                found = [terms_of(text) for text in texts]
-                length = np.array([len(terms) for terms in found], np.int64)
-                if not length.any():
+                found = [
+                    np.fromiter(map(numbers.__getitem__, terms_of(text.as_py())), np.int32) for text in block.column(1)
+                ]
+                if not numbers:
                     continue
-                flat = np.fromiter((numbers[term] for terms in found for term in terms), np.int64, length.sum())
-                cells, repeats = np.unique(flat * len(found) + np.repeat(np.arange(len(found)), length), return_counts=True)
+                length = np.array([len(terms) for terms in found], np.int64)
+                cells = np.concatenate(found).astype(np.int64) * len(found) + np.repeat(np.arange(len(found)), length)
+                cells, repeats = np.unique(cells, return_counts=True)
                 term, column = np.divmod(cells, len(found))
                 frequency = np.bincount(term)
                 by_frequency = np.argsort(-frequency, kind="stable")
@@ -200,7 +190,7 @@ def build_index(docs: DataFrame, sizes: Sizes, id_col: str = "doc_id", text_col:
                 names = list(numbers)
                 yield pa.record_batch(
                     [
-                        pa.array([ids], pa.list_(ids.type)),
+                        pa.ListArray.from_arrays([0, len(found)], block.column(0)),
                         pa.array([b" ".join(names[n] for n in by_frequency.tolist())]),
                         pa.array([frequency[by_frequency].astype(np.int32).tobytes()]),
                         pa.array([masks]),

@@ -8,9 +8,9 @@ import numpy as np
 class SuffixTree:
     """Ukkonen's suffix tree of a sequence of numbers from 1 to ``letters``.
 
-    A node number and a letter lead to the child whose edge starts with that
-    letter.  The number 0 ends the sequence.  Takes about 400 bytes for each
-    number of the sequence while it is built.
+    A node and a letter lead to the child whose edge starts with that letter.  The
+    number 0 ends the sequence.  Takes about 400 bytes for each number of the
+    sequence while it is built.
     """
 
     def __init__(self, sequence: np.ndarray, letters: int):
@@ -18,7 +18,8 @@ class SuffixTree:
         self.size = len(sequence)
         text = [*sequence.tolist(), 0]
         end_of_text = len(text)
-        start, end, link, edges = [0], [0], [0], {}
+        step = letters + 1
+        start, end, link, depth, edges = [0], [0], [0], [0], {}
         node, edge, length, waiting = 0, 0, 0, 0
         for i, letter in enumerate(text):
             waiting += 1
@@ -26,13 +27,14 @@ class SuffixTree:
             while waiting:
                 if length == 0:
                     edge = i
-                key = node * (letters + 1) + text[edge]
+                key = node * step + text[edge]
                 child = edges.get(key)
                 if child is None:
                     edges[key] = len(start)
                     start.append(i)
                     end.append(end_of_text)
                     link.append(0)
+                    depth.append(end_of_text - i + waiting - 1)
                     if unlinked:
                         link[unlinked] = node
                         unlinked = 0
@@ -53,9 +55,10 @@ class SuffixTree:
                     start += (first, i)
                     end += (first + length, end_of_text)
                     link += (0, 0)
+                    depth += (waiting - 1, end_of_text - i + waiting - 1)
                     start[child] = first + length
-                    edges[split * (letters + 1) + text[first + length]] = child
-                    edges[split * (letters + 1) + letter] = split + 1
+                    edges[split * step + text[first + length]] = child
+                    edges[split * step + letter] = split + 1
                     if unlinked:
                         link[unlinked] = split
                     unlinked = split
@@ -65,10 +68,10 @@ class SuffixTree:
                 elif length:
                     length -= 1
                     edge = i - waiting + 1
-        self._length = np.array(end) - np.array(start)
+        self._depth = np.array(depth)
         keys = np.fromiter(edges.keys(), np.int64, len(edges))
-        self._parent, self._letter = np.divmod(keys, letters + 1)
-        self._child = np.fromiter(edges.values(), np.int64, len(edges))
+        self._parents, self._letters = np.divmod(keys, step)
+        self._children = np.fromiter(edges.values(), np.int64, len(edges))
 
     def tour(self, descending: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """Walk round the tree: suffixes in the order of their leaves, and where the walk turns.
@@ -78,28 +81,24 @@ class SuffixTree:
         common ancestor.  ``descending`` reverses the order of all letters except the
         end of the sequence.
         """
-        letter = (self.letters + 1 - self._letter) % (self.letters + 1) if descending else self._letter
-        order = np.lexsort((-letter, self._parent))
-        children = self._child[order].tolist()
-        nodes = len(self._length)
-        first = np.searchsorted(self._parent[order], np.arange(nodes + 1)).tolist()
-        length = self._length.tolist()
-        depth = [0] * nodes
-        leaves, turns = [], []
-        stack, turn = [(0, 0)], 0
+        letters = (self.letters + 1 - self._letters) % (self.letters + 1) if descending else self._letters
+        # The last child put on the stack is the first one visited.
+        order = np.lexsort((-letters, self._parents))
+        children = self._children[order].tolist()
+        degree = np.bincount(self._parents, minlength=len(self._depth))
+        first = [0, *np.cumsum(degree).tolist()]
+        visited, stack = [], [0]
         while stack:
-            node, above = stack.pop()
-            if node < 0:
-                node, turn = ~node, above
-            depth[node] = below = above + length[node]
-            low, high = first[node], first[node + 1]
-            if low == high:
-                leaves.append(self.size + 1 - below)
-                turns.append(turn)
-                continue
-            stack += [(~child, below) for child in children[low : high - 1]]
-            stack.append((children[high - 1], below))
-        return np.array(leaves), np.array(turns[1:], np.int32)
+            node = stack.pop()
+            visited.append(node)
+            stack += children[first[node] : first[node + 1]]
+        walk = np.array(visited)
+        parent = np.zeros(len(self._depth), np.int64)
+        parent[self._children] = self._parents
+        leaf = np.flatnonzero(degree[walk] == 0)
+        # The node visited after a leaf is a later child of the place of the turn.
+        turns = self._depth[parent[walk[leaf[:-1] + 1]]]
+        return self.size + 1 - self._depth[walk[leaf]], turns.astype(np.int32)
 
 
 class CommonPrefixes:
