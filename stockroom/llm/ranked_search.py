@@ -1,23 +1,23 @@
 """Ranked lexical search over a K2-treap: the best documents for every item of a query set.
 
-Documents are indexed in blocks.  A block is a grid with one row a term and one
-column a document, whose cells hold the term's impact on the document's score.
-The grid is kept as a compressed quadtree: every node has a mask of its filled
-quadrants and the largest impact below it, so that most of the grid is empty and
-costs nothing.  A search follows the rows of all of an item's terms down the tree
-together.  It always halves the ranges of documents that promise the highest
+Documents are searched in blocks.  A block is a grid with one row for each term
+that an item asks for and one column a document, whose cells hold the term's
+impact on the document's score.  The grid is kept as a compressed quadtree: every
+node has a mask of its filled quadrants and the largest impact below it, so empty
+parts cost nothing.  A search follows the rows of all of an item's terms down the
+tree together.  It always halves the ranges of documents that promise the highest
 scores, and stops when no range left can reach the best scores found.
 
-The index is written to the shared work folder, so a search can be repeated, and
-a lost executor costs no more than the blocks it was working on.
+Trees live as long as the task that searches them.  Building one takes little
+next to searching it for many items, and nothing has to be stored or sent.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -27,12 +27,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.llm.record_batches import cut_by_bytes
-from stockroom.session import work_dir
 from stockroom.sources.tables import read_table
 
-#: Bytes of text in a block of the index; a longer text has a block of its own.
-BLOCK_BYTES = 8 << 20
-#: Items searched in one pass over the index.
+#: Bytes of text in a block; a longer text has a block of its own.
+BLOCK_BYTES = 16 << 20
+#: Items searched in one pass over the documents.
 ITEMS_PER_PASS = 5000
 #: Ranges of documents that a search halves at once.
 RANGES_AT_ONCE = 256
@@ -54,19 +53,20 @@ def terms_of(text: bytes | None) -> list[bytes]:
 
 
 @dataclass(frozen=True)
-class Sizes:
-    """Documents with a term, and terms of all documents with repeats."""
+class Statistics:
+    """Documents with a term, terms of all documents with repeats, and documents that hold each wanted term."""
 
     documents: int
     terms: int
+    frequency: dict[bytes, int]
 
-    def weight(self, frequency: int) -> int:
-        """Weight of a term that so many documents hold, in thousandths."""
-        return math.floor(1000 * math.log((2 * self.documents + 2) / (2 * frequency + 1)))
+    def weight(self, term: bytes) -> int:
+        """Weight of a term that some document holds, in thousandths."""
+        return math.floor(1000 * math.log((2 * self.documents + 2) / (2 * self.frequency[term] + 1)))
 
     def impact(self, repeats: np.ndarray, length: np.ndarray) -> np.ndarray:
         """What so many repeats of a term count in documents of so many terms."""
-        share = 50 + 50 * length * self.documents // max(1, self.terms)
+        share = 50 + 50 * length * self.documents // self.terms
         return 1_000_000_000 * repeats // (1000 * repeats + 20 * share)
 
 
@@ -84,40 +84,34 @@ def _spread(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def build_treap(rows: np.ndarray, columns: np.ndarray, impacts: np.ndarray) -> tuple[bytes, bytes]:
-    """Masks and largest impacts of a grid's quadtree nodes, level by level from the root."""
-    height = int(max(rows.max(), columns.max(), 1)).bit_length()
-    codes = _spread(rows) << np.uint64(1) | _spread(columns)
-    order = np.argsort(codes)
-    codes, most = codes[order], impacts[order].astype(np.int32)
-    masks, levels = [], [most]
-    for _ in range(height):
-        quadrant = np.uint8(1) << (codes & np.uint64(3)).astype(np.uint8)
-        codes = codes >> np.uint64(2)
-        first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
-        codes, most = codes[first], np.maximum.reduceat(most, first)
-        masks.append(np.bitwise_or.reduceat(quadrant, first))
-        levels.append(most)
-    return np.concatenate(masks[::-1]).tobytes(), np.concatenate(levels[::-1]).tobytes()
-
-
 class Treap:
-    """A block's quadtree, ready to be searched."""
+    """Quadtree of a grid with at least one filled cell, with the largest impact below every node.
+
+    Nodes are numbered level by level from the root, children in the order of
+    their parents.  Number -1 stands for an empty quadrant.
+    """
 
-    def __init__(self, masks: bytes, impacts: bytes):
-        self.masks = np.append(np.frombuffer(masks, np.uint8), np.uint8(0))
-        self.impacts = np.append(np.frombuffer(impacts, np.int32), np.int32(0))
+    def __init__(self, rows: np.ndarray, columns: np.ndarray, impacts: np.ndarray):
+        self.height = int(max(rows.max(), columns.max(), 1)).bit_length()
+        codes = _spread(rows) << np.uint64(1) | _spread(columns)
+        order = np.argsort(codes)
+        codes, most = codes[order], impacts[order].astype(np.int32)
+        masks, levels = [np.zeros(1, np.uint8)], [np.zeros(1, np.int32), most]
+        for _ in range(self.height):
+            quadrant = np.uint8(1) << (codes & np.uint64(3)).astype(np.uint8)
+            codes = codes >> np.uint64(2)
+            first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+            codes, most = codes[first], np.maximum.reduceat(most, first)
+            masks.append(np.bitwise_or.reduceat(quadrant, first))
+            levels.append(most)
+        self.masks, self.impacts = np.concatenate(masks[::-1]), np.concatenate(levels[::-1])
         filled = _BITS[self.masks]
-        # Nodes are numbered level by level, so children follow in the order of their parents.
         self.children = (np.cumsum(filled) - filled + 1).astype(np.int32)
-        self.height, nodes, level = 0, 1, slice(0, 1)
-        while level.start < len(self.masks) - 1:
-            nodes = int(filled[level].sum())
-            level = slice(level.stop, level.stop + nodes)
-            self.height += 1
 
     def best(self, rows: np.ndarray, weights: np.ndarray, least: int, top: int) -> tuple[np.ndarray, np.ndarray]:
         """Columns and scores of at least ``least``, among them the ``top`` highest of the block."""
+        inside = rows >> self.height == 0
+        rows, weights = rows[inside], weights[inside]
         found_columns, found_scores, held = [], [], np.empty(0, np.int64)
         number = count()
         start = np.zeros((1, len(rows)), np.int32)
@@ -149,118 +143,80 @@ class Treap:
         return columns[scores >= least], scores[scores >= least]
 
 
-def corpus_sizes(docs: DataFrame, text_col: str = "text") -> Sizes:
-    """Count the documents that have terms, and all terms."""
+def gather_statistics(texts: DataFrame, wanted: set[bytes]) -> Statistics:
+    """Count over all texts, given as a column ``text`` of bytes."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        documents, terms, held = 0, 0, Counter()
         for batch in batches:
-            lengths = [len(terms_of(text.as_py())) for text in batch.column(0)]
-            yield pa.record_batch({"documents": [sum(map(bool, lengths))], "terms": [sum(lengths)]})
-
-    texts = docs.select(F.col(text_col).cast("binary").alias("text"))
-    sums = texts.mapInArrow(counted, "documents long, terms long").agg(F.sum("documents"), F.sum("terms")).first()
-    return Sizes(sums[0] or 0, sums[1] or 0)
-
-
-def build_index(docs: DataFrame, sizes: Sizes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Index every whole text, one row a block: its ids, its terms with their frequencies, and its quadtree.
-
-    Terms are ordered from the most to the least frequent, which keeps the filled
-    cells close together.  Documents without a term are in no block's grid.
+            for text in batch["text"]:
+                found = terms_of(text.as_py())
+                documents += bool(found)
+                terms += len(found)
+                held.update(wanted.intersection(found))
+        # The row without a term counts all of them.
+        yield pa.record_batch(
+            [
+                pa.array([None, *held], pa.binary()),
+                pa.array([documents, *held.values()], pa.int64()),
+                pa.array([terms, *(0 for _ in held)], pa.int64()),
+            ],
+            ["term", "documents", "terms"],
+        )
+
+    counts = texts.select("text").mapInArrow(counted, "term binary, documents long, terms long")
+    sums = {row[0]: row[1:] for row in counts.groupBy("term").agg(F.sum("documents"), F.sum("terms")).collect()}
+    documents, terms = sums.pop(None, (0, 0))
+    return Statistics(documents, terms, {bytes(term): n for term, (n, _) in sums.items()})
+
+
+def search(texts: DataFrame, statistics: Statistics, items: Sequence[set[bytes]], top: int) -> DataFrame:
+    """The best of the texts for every item, as ``item`` (its place among ``items``), ``id`` and ``score``.
+
+    ``texts`` has the columns ``id`` and ``text``, as bytes.  What one block reaches is
+    the bar for the next blocks of its task, so more than ``top`` rows an item come
+    back: at least the best ones of each task.
     """
+    # Frequent terms lie side by side, which keeps the filled cells close together.
+    by_frequency = sorted(statistics.frequency, key=lambda term: (-statistics.frequency[term], term))
+    rows = {term: row for row, term in enumerate(by_frequency)}
+    asked = []
+    for terms in items:
+        weighted = [(rows[term], statistics.weight(term)) for term in terms if term in rows]
+        asked.append(np.array([pair for pair in weighted if pair[1]], np.int64).reshape(-1, 2).T)
+
+    def grid(texts: pa.Array) -> Treap | None:
+        length, cells, repeats = np.zeros(len(texts), np.int64), [], []
+        for column, text in enumerate(texts):
+            terms = terms_of(text.as_py())
+            length[column] = len(terms)
+            held = np.fromiter((rows[term] for term in terms if term in rows), np.int64)
+            held, times = np.unique(held, return_counts=True)
+            cells.append(held)
+            repeats.append(times)
+        columns = np.repeat(np.arange(len(texts)), [len(held) for held in cells])
+        if not len(columns):
+            return None
+        return Treap(np.concatenate(cells), columns, statistics.impact(np.concatenate(repeats), length[columns]))
 
-    def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in cut_by_bytes(batch, 1, BLOCK_BYTES):
-                numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
-                found = [
-                    np.fromiter(map(numbers.__getitem__, terms_of(text.as_py())), np.int32) for text in block.column(1)
-                ]
-                if not numbers:
+    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = [np.zeros(0, np.int64) for _ in asked]
+        for block in (part for batch in batches for part in cut_by_bytes(batch, 1, BLOCK_BYTES)):
+            treap = grid(block["text"])
+            if treap is None:
+                continue
+            for item, (term_rows, weights) in enumerate(asked):
+                if not len(term_rows):
                     continue
-                length = np.array([len(terms) for terms in found], np.int64)
-                cells = np.concatenate(found).astype(np.int64) * len(found) + np.repeat(np.arange(len(found)), length)
-                cells, repeats = np.unique(cells, return_counts=True)
-                term, column = np.divmod(cells, len(found))
-                frequency = np.bincount(term)
-                by_frequency = np.argsort(-frequency, kind="stable")
-                row = np.empty(len(frequency), np.int64)
-                row[by_frequency] = np.arange(len(frequency))
-                masks, impacts = build_treap(row[term], column, sizes.impact(repeats, length[column]))
-                names = list(numbers)
+                bar = int(reached[item].min()) if len(reached[item]) == top else 1
+                columns, scores = treap.best(term_rows, weights, bar, top)
+                reached[item] = -np.sort(-np.concatenate([reached[item], scores]))[:top]
                 yield pa.record_batch(
-                    [
-                        pa.ListArray.from_arrays([0, len(found)], block.column(0)),
-                        pa.array([b" ".join(names[n] for n in by_frequency.tolist())]),
-                        pa.array([frequency[by_frequency].astype(np.int32).tobytes()]),
-                        pa.array([masks]),
-                        pa.array([impacts]),
-                    ],
-                    ["ids", "terms", "frequencies", "masks", "impacts"],
+                    [pa.array(np.full(len(columns), item)), block["id"].take(pa.array(columns)), pa.array(scores)],
+                    ["item", "id", "score"],
                 )
 
-    kept = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    id_type = kept.schema["id"].dataType.simpleString()
-    return kept.mapInArrow(
-        indexed, f"ids array<{id_type}>, terms binary, frequencies binary, masks binary, impacts binary"
-    )
-
-
-def _term_frequencies(index: DataFrame, wanted: set[bytes]) -> dict[bytes, int]:
-    """How many documents hold each of the wanted terms."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for terms, frequencies in zip(batch["terms"].to_pylist(), batch["frequencies"].to_pylist()):
-                held = [
-                    (term, n) for term, n in zip(terms.split(), np.frombuffer(frequencies, np.int32).tolist()) if term in wanted
-                ]
-                yield pa.record_batch(
-                    [pa.array([t for t, _ in held], pa.binary()), pa.array([n for _, n in held], pa.int64())], ["term", "n"]
-                )
-
-    sums = index.select("terms", "frequencies").mapInArrow(counted, "term binary, n long").groupBy("term").agg(F.sum("n"))
-    return {bytes(term): n for term, n in sums.collect()}
-
-
-def search_index(index: DataFrame, sizes: Sizes, items: dict, top: int) -> DataFrame:
-    """The best documents of every item, as ``item`` (its number among ``items``), ``id`` and ``score``.
-
-    ``items`` maps an item's id to its set of terms.  Every block is searched for
-    every item; what one block reaches is the bar for the next blocks of its task.
-    More than ``top`` rows an item come back, the best ones of each task.
-    """
-    frequency = _term_frequencies(index, set().union(*items.values()))
-    weighted = [{term: sizes.weight(frequency[term]) for term in terms if term in frequency} for terms in items.values()]
-    wanted = set(frequency)
-
-    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reached = [np.zeros(0, np.int64) for _ in weighted]
-        for batch in batches:
-            for at in range(len(batch)):
-                block = {name: batch[name][at] for name in batch.schema.names}
-                rows = {term: row for row, term in enumerate(block["terms"].as_py().split()) if term in wanted}
-                treap = Treap(block["masks"].as_py(), block["impacts"].as_py())
-                numbers, columns, scores = [], [], []
-                for number, weights in enumerate(weighted):
-                    held = [(rows[term], weight) for term, weight in weights.items() if weight and term in rows]
-                    if not held:
-                        continue
-                    term_rows, term_weights = np.array(held, np.int64).T
-                    bar = int(reached[number].min()) if len(reached[number]) == top else 1
-                    found, score = treap.best(term_rows, term_weights, bar, top)
-                    reached[number] = -np.sort(-np.concatenate([reached[number], score]))[:top]
-                    numbers.append(np.full(len(found), number))
-                    columns.append(found)
-                    scores.append(score)
-                if numbers:
-                    ids = block["ids"].values.take(pa.array(np.concatenate(columns)))
-                    yield pa.record_batch(
-                        [pa.array(np.concatenate(numbers)), ids, pa.array(np.concatenate(scores))], ["item", "id", "score"]
-                    )
-
-    id_type = index.schema["ids"].dataType.elementType.simpleString()
-    return index.mapInArrow(searched, f"item long, id {id_type}, score long")
+    return texts.mapInArrow(searched, f"item long, id {texts.schema['id'].dataType.simpleString()}, score long")
 
 
 def rank_documents(
@@ -282,20 +238,18 @@ def rank_documents(
     columns are read.
     """
     spark = docs.sparkSession
-    sizes = corpus_sizes(docs, text_col)
-    path = work_dir(spark, "search-index")
-    build_index(docs, sizes, id_col, text_col).write.parquet(path)
-    index = spark.read.parquet(path)
-
-    asked = items.select(F.col(item_col).alias("id"), F.col(item_text_col).cast("binary").alias("text"))
-    passes = asked.count() // ITEMS_PER_PASS + 1
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    queries = items.select(F.col(item_col).alias("id"), F.col(item_text_col).cast("binary").alias("text"))
+    key = queries.schema["id"].dataType.simpleString()
+    passes = queries.count() // ITEMS_PER_PASS + 1
     found = None
     for number in range(passes):
         terms = defaultdict(set)
-        for key, text in asked.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == number).toLocalIterator():
-            terms[key].update(terms_of(text))
-        keys = spark.createDataFrame(list(enumerate(terms)), f"item long, asked {asked.schema['id'].dataType.simpleString()}")
-        part = search_index(index, sizes, terms, top).join(F.broadcast(keys), "item").drop("item")
+        for item, text in queries.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == number).toLocalIterator():
+            terms[item].update(terms_of(text))
+        statistics = gather_statistics(texts, set().union(*terms.values()))
+        names = spark.createDataFrame(list(enumerate(terms)), f"item long, asked {key}")
+        part = search(texts, statistics, list(terms.values()), top).join(F.broadcast(names), "item")
         found = part if found is None else found.unionAll(part)
 
     best = Window.orderBy(F.desc("score"), F.asc_nulls_last("id"))
