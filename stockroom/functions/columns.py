@@ -63,6 +63,36 @@ def typed_value(c: str | Column, target: T.DataType) -> Column:
     return date_time_value(c) if isinstance(target, T.TimestampNTZType) else time_text_seconds(c)
 
 
+def text_pattern(target: T.DataType) -> str | None:
+    """How a value of a type is written as text; None if any text will do."""
+    if isinstance(target, T.IntegralType):
+        return r"^[+-]?[0-9]+$"
+    if isinstance(target, T.DecimalType):
+        decimals = rf"(\.[0-9]{{1,{target.scale}}})?" if target.scale else ""
+        return rf"^[+-]?[0-9]+{decimals}$"
+    if isinstance(target, T.DateType):
+        return "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+    if isinstance(target, (T.TimestampType, T.TimestampNTZType)):
+        return r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+    return None
+
+
+def converted(df: DataFrame, name: str, target: T.DataType) -> Column:
+    """A column of any type in its declared type; null where the value does not fit.
+
+    Text must be written in the type's plain form (white space around it is
+    ignored), so that no digit is lost: ``1.234`` is no price with two decimals.
+    """
+    given = df.schema[name].dataType
+    if given == target:
+        return F.col(name)
+    pattern = text_pattern(target) if isinstance(given, T.StringType) else None
+    if pattern is None:
+        return F.col(name).try_cast(target)
+    text = strip_space(name)
+    return F.when(text.rlike(pattern), text.try_cast(target))
+
+
 def time_seconds(df: DataFrame, name: str) -> Column:
     """Seconds since midnight of a time column, held as text or, once loaded, as seconds."""
     if isinstance(df.schema[name].dataType, T.StringType):

@@ -21,16 +21,17 @@ import uuid
 from collections import ChainMap
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockroom.functions.columns import key_text
-from stockroom.plans.quality import annotate, apply_defaults, conform
+from stockroom.functions.columns import key_text, named_flags
+from stockroom.plans.quality import annotate, apply_defaults, conform, conversion_flags, type_flags
 from stockroom.session import work_dir
-from stockroom.sources.schema import LOAD_ORDER, SPECS, TRANSPORT_TABLES, references_within
-from stockroom.sources.tables import Source, if_present, tables_from
+from stockroom.sources.schema import ALL_TABLES, LOAD_ORDER, SPECS, TRANSPORT_TABLES, references_within
+from stockroom.sources.tables import Source, TextTables, if_present, tables_from
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -44,12 +45,6 @@ COMMIT_SCHEMA = T.StructType(
 )
 
 
-#: Names an input file and its state.
-INPUT_FILE = (
-    "concat_ws(' ', _metadata.file_path, _metadata.file_size, unix_micros(_metadata.file_modification_time))"
-)
-
-
 class TableStore:
     """Typed and quarantine tables under one target folder, with a commit log."""
 
@@ -75,11 +70,11 @@ class TableStore:
             if batch is None:
                 raise ValueError("Name the batch when loading DataFrames")
             return (batch if done.where(F.col("batch") == batch).isEmpty() else None), [], t[name]
-        rows = t[name].select("*", F.expr(INPUT_FILE).alias("__file"))
-        fresh = rows.join(done.select(F.explode("files").alias("__file")), "__file", "left_anti")
-        files = sorted(row[0] for row in fresh.select("__file").distinct().collect())
-        found = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16] if files else None
-        return found, files, fresh.drop("__file")
+        files = t.files(name).join(done.select(F.explode("files").alias("state")), "state", "left_anti").collect()
+        if not files:
+            return None, [], t[name]
+        states = sorted(file.state for file in files)
+        return hashlib.sha256("\n".join(states).encode()).hexdigest()[:16], states, t.read(name, [f.path for f in files])
 
     def write_batch(self, name: str, typed: DataFrame, rejected: DataFrame | None) -> str:
         """Write one batch's rows; they count once :meth:`commit` gets the returned attempt."""
@@ -89,6 +84,15 @@ class TableStore:
             rejected.write.parquet(f"{self.target}/quarantine/{name}/attempt={attempt}")
         return attempt
 
+    def write_and_commit(self, name: str, batch: str, files: list[str], typed: DataFrame, rejected: DataFrame) -> None:
+        """Write a batch and make it count, with the numbers of rows that were written."""
+        attempt = self.write_batch(name, typed, rejected)
+        written = [
+            self.spark.read.schema(rows.schema).parquet(f"{self.target}/{kind}/{name}/attempt={attempt}").count()
+            for kind, rows in (("typed", typed), ("quarantine", rejected))
+        ]
+        self.commit(name, batch, attempt, files, *written)
+
     def commit(
         self, name: str, batch: str, attempt: str, files: list[str], accepted: int, quarantined: int
     ) -> None:
@@ -125,9 +129,15 @@ class TableStore:
 
     def quarantine(self, name: str) -> DataFrame:
         """Committed rejected rows of a table, with their key text and reasons."""
-        spec = SPECS[name]
+        return self._quarantine(name, SPECS[name].schema)
+
+    def quarantined_text(self, name: str) -> DataFrame:
+        """Committed rejected rows of a table loaded from text, every value as received."""
+        return self._quarantine(name, T.StructType([T.StructField(c, T.StringType()) for c in SPECS[name].column_names]))
+
+    def _quarantine(self, name: str, columns: T.StructType) -> DataFrame:
         schema = T.StructType(
-            list(spec.schema.fields)
+            list(columns)
             + [
                 T.StructField("row_key", T.StringType()),
                 T.StructField("reasons", T.ArrayType(T.StringType())),
@@ -264,6 +274,43 @@ def load_transport_feed(spark: SparkSession, source: Source, target: str | None
     return stored_rows(store, TRANSPORT_TABLES)
 
 
+def load_text_tables(
+    spark: SparkSession, folder: str, target: str | None = None, tables: Iterable[str] = ALL_TABLES
+) -> DataFrame:
+    """Load text files into typed tables; rows with malformed values go to quarantine as received.
+
+    Only the form of values is checked: ``reasons`` names every value that is
+    present but does not read as its column's type.  Files that ``target`` holds
+    already are skipped.  Returns one row per stored row: table_name, row_key (the
+    first column's text), accepted, reasons.
+    """
+    t = TextTables(spark, folder)
+    store = TableStore(spark, target or work_dir(spark, "text-load"))
+
+    def load_one(name: str) -> None:
+        found, files, rows = store.incoming(t, folder, name)
+        if found is None:
+            return
+        spec = SPECS[name]
+        malformed = named_flags(conversion_flags(rows, spec) + type_flags(spec))
+        checked = rows.select("*", F.col(spec.column_names[0]).alias("row_key"), F.array_sort(malformed).alias("reasons"))
+        good = checked.where(F.size("reasons") == 0)
+        typed = conform(apply_defaults(good.select(*spec.column_names), spec), spec)
+        store.write_and_commit(name, found, files, typed, checked.where(F.size("reasons") > 0))
+
+    tables = list(tables)
+    for_each_table(tables, load_one)
+    stored = []
+    for name in tables:
+        label = F.lit(SPECS[name].feed or name).alias("table_name")
+        key = F.col(SPECS[name].column_names[0]).cast("string").alias("row_key")
+        stored += [
+            store.typed(name).select(label, key, F.lit(True).alias("accepted"), F.array().cast("array<string>").alias("reasons")),
+            store.quarantined_text(name).select(label, "row_key", F.lit(False).alias("accepted"), "reasons"),
+        ]
+    return reduce(DataFrame.unionAll, stored)
+
+
 def load_batches(
     spark: SparkSession, name: str, batches: Mapping[str, DataFrame], parents: Mapping, target: str
 ) -> DataFrame:

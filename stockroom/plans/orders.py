@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.columns import as_date, days_between, month_start, strip_space
 from stockroom.operators.relational import latest_version, split_self_join
+from stockroom.session import work_dir
+from stockroom.sources.merged import MergedTable
+from stockroom.sources.schema import SPECS
 from stockroom.sources.tables import Source, tables_from
 
 CANCELLED = "Cancelada"
@@ -40,10 +43,16 @@ def seller_sites(employee: DataFrame) -> DataFrame:
     return employee.select(F.col("employee_id").alias("salesperson_id"), "warehouse_id")
 
 
-def current_order_status(spark: SparkSession, source: Source) -> DataFrame:
-    """Current-orders table: the latest received version of every order."""
-    t = tables_from(spark, source)
-    return current_orders(t["sales_order"])
+def current_orders_table(spark: SparkSession, target: str) -> MergedTable:
+    """The stored table of current orders under a target folder."""
+    return MergedTable(spark, target, SPECS["sales_order"].schema, "order_id", "loaded_at")
+
+
+def current_order_status(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Merge the order feed into the stored current-orders table and return that table."""
+    table = current_orders_table(spark, target or work_dir(spark, "current-orders"))
+    table.merge(tables_from(spark, source)["sales_order"])
+    return table.read()
 
 
 # Latest version of each order, as SQL over the raw feed; reused by other checks.

@@ -19,14 +19,21 @@ DataFrame) so that keys are checked across the stored and incoming rows.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockroom.functions.columns import invalid_text, key_text, named_flags, time_text_seconds, typed_value
+from stockroom.functions.columns import (
+    converted,
+    invalid_text,
+    key_text,
+    named_flags,
+    time_text_seconds,
+    typed_value,
+)
 from stockroom.sources.schema import LOAD_ORDER, SPECS, TableSpec, references_within
 from stockroom.sources.tables import Source, tables_from
 
@@ -40,17 +47,20 @@ def row_key(spec: TableSpec) -> Column:
     return key_text(spec.key)
 
 
-def apply_defaults(df: DataFrame, spec: TableSpec, today: dt.date | None = None) -> DataFrame:
+def apply_defaults(
+    df: DataFrame, spec: TableSpec, today: dt.date | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Add declared defaults for columns the batch omits; explicit nulls stay null.
 
     Omitted columns without a default are added as nulls, so that the not-null
-    check reports them.  Columns come out in declared order.
+    check reports them.  Columns come out in declared order and type; a value that
+    does not fit its type becomes null (:func:`conversion_flags` tells which).
     """
     present = set(df.columns)
     cols = []
     for c in spec.columns:
         if c.name in present:
-            cols.append(F.col(c.name).cast(c.dtype).alias(c.name))
+            cols.append(converted(df, c.name, c.dtype).alias(c.name))
             continue
         default = spec.defaults.get(c.name)
         if default == "current_date":
@@ -60,7 +70,7 @@ def apply_defaults(df: DataFrame, spec: TableSpec, today: dt.date | None = None)
         else:
             value = F.lit(None)
         cols.append(value.cast(c.dtype).alias(c.name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -75,6 +85,15 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*cols)
 
 
+def conversion_flags(df: DataFrame, spec: TableSpec) -> list[tuple[str, Column]]:
+    """Values present in a batch that do not fit the declared type of their column."""
+    return [
+        (f"type:{c.name}", F.col(c.name).isNotNull() & converted(df, c.name, c.dtype).isNull())
+        for c in spec.columns
+        if c.name in df.columns and df.schema[c.name].dataType != c.dtype
+    ]
+
+
 def type_flags(spec: TableSpec) -> list[tuple[str, Column]]:
     return [(f"type:{name}", invalid_text(name, target)) for name, target in spec.typed_columns.items()]
 
@@ -251,6 +270,20 @@ def check_foreign_key(
     return _union(frames)
 
 
+def _with_row_reasons(rows: DataFrame, spec: TableSpec, today: dt.date | None) -> DataFrame:
+    """Rows in their declared types with ``__row_reasons``, the rules that each breaks by itself.
+
+    A malformed value is reported as such, not as a missing one.
+    """
+    malformed = conversion_flags(rows, spec)
+    if not malformed:
+        return apply_defaults(rows, spec, today).withColumn("__row_reasons", named_flags(row_flags(spec)))
+    kept = apply_defaults(rows.withColumn("__malformed", named_flags(malformed)), spec, today, keep=["__malformed"])
+    missing = F.transform("__malformed", lambda reason: F.replace(reason, F.lit("type:"), F.lit("not_null:")))
+    found = F.array_except(named_flags(row_flags(spec)), missing)
+    return kept.withColumn("__row_reasons", F.concat("__malformed", found)).drop("__malformed")
+
+
 def annotate(
     t: Mapping,
     name: str,
@@ -265,8 +298,7 @@ def annotate(
     among ``tables``.
     """
     spec = SPECS[name]
-    df = apply_defaults(t[name], spec, today).withColumn("row_key", row_key(spec))
-    df = df.withColumn("__row_reasons", named_flags(row_flags(spec)))
+    df = _with_row_reasons(t[name], spec, today).withColumn("row_key", row_key(spec))
     key_flags = []
     dup = repeated_keys(df, spec.key, stored, name).select(
         *spec.key, F.lit(True).alias("__pk")

@@ -13,6 +13,8 @@ from typing import Union
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stockroom.sources.schema import LOAD_ORDER, SPECS
 
@@ -20,6 +22,8 @@ from stockroom.sources.schema import LOAD_ORDER, SPECS
 class RawTables(Mapping):
     """Lazily opened raw tables of one folder, one Parquet file or folder per table."""
 
+    ending = "parquet"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
@@ -27,15 +31,23 @@ class RawTables(Mapping):
 
     def path(self, name: str) -> str:
         spec = SPECS.get(name)
-        return f"{self.folder}/{spec and spec.feed or name}.parquet"
+        return f"{self.folder}/{spec and spec.feed or name}.{self.ending}"
+
+    def read(self, name: str, paths: list[str]) -> DataFrame:
+        """Rows of some of a table's files."""
+        reader = self.spark.read
+        if name in SPECS:
+            reader = reader.schema(SPECS[name].schema)
+        return reader.parquet(*paths)
+
+    def files(self, name: str) -> DataFrame:
+        """The table's files without their content: ``path`` and ``state``, which changes with the file."""
+        listed = self.spark.read.format("binaryFile").load(self.path(name))
+        return listed.select("path", F.concat_ws(" ", "path", "length", F.unix_micros("modificationTime")).alias("state"))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            reader = self.spark.read
-            spec = SPECS.get(name)
-            if spec is not None:
-                reader = reader.schema(spec.schema)
-            self._frames[name] = reader.parquet(self.path(name))
+            self._frames[name] = self.read(name, [self.path(name)])
         return self._frames[name]
 
     def __iter__(self):
@@ -45,6 +57,31 @@ class RawTables(Mapping):
         return len(LOAD_ORDER)
 
 
+#: Comma-separated text: quotes inside a value are doubled, and a null is written as \\N.
+TEXT_FORMAT = {
+    "header": True,
+    "nullValue": "\\N",
+    "escape": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+class TextTables(RawTables):
+    """Tables of one folder as text files with a header line, every value as the text received.
+
+    A value may hold line breaks, so Spark reads a file in one task; keep single
+    files to the size of a usual part.
+    """
+
+    ending = "csv"
+
+    def read(self, name: str, paths: list[str]) -> DataFrame:
+        columns = T.StructType([T.StructField(c, T.StringType()) for c in SPECS[name].column_names])
+        return self.spark.read.schema(columns).options(**TEXT_FORMAT).csv(paths)
+
+
 Source = Union[str, Mapping]
 
 

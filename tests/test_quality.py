@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stockroom.plans import loading as ld
 from stockroom.plans import quality as qa
 from stockroom.sources.schema import LOAD_ORDER, SPECS
+from stockroom.sources.tables import TEXT_FORMAT, TextTables
 from tests.conftest import rows_of_duck, rows_of_spark, same_rows
 
 CASES = [
@@ -222,3 +223,55 @@ def test_local_micros_ignores_session_zone(spark):
     epoch = dt.datetime(1970, 1, 1)
     want = [(d - epoch) // dt.timedelta(microseconds=1) for d in (dt.datetime(2021, 3, 28, 1, 30, 0, 250), dt.datetime(1969, 12, 31, 23, 59, 59))]
     assert got == [want, want, want]
+
+
+def test_text_batches_name_every_malformed_value(spark):
+    """Made-up order lines and prices as text, some in forms that their types do not have."""
+    lines = [("1", "10", "3"), ("2", "10", "3 un"), ("3", "x", None), (" 4 ", "10", "99999999999")]
+    prices = [("1", "10", "2.50", "2020-01-01", None), ("2", "10", "2,50", "01/02/2020", "2020-02-30"), ("3", "10", "1.234", "2020-01-01", "")]
+    text = {
+        name: spark.createDataFrame(rows, ", ".join(f"{c} string" for c in SPECS[name].column_names))
+        for name, rows in {"order_line": lines, "price_history": prices}.items()
+    }
+    frames = _frames(spark) | text
+    known = ("order_line", "price_history")
+    got = {row.row_key: row.reasons for row in qa.annotate(frames, "order_line", tables=known).collect()}
+    assert got == {
+        "1|10": [],
+        "2|10": ["type:quantity"],
+        "3|": ["not_null:quantity", "type:product_ref"],
+        "4|10": ["type:quantity"],
+    }
+    got = {row.row_key: row.reasons for row in qa.annotate(frames, "price_history", tables=known).collect()}
+    assert got == {
+        "1": [],
+        "2": ["type:end_date", "type:sell_price", "type:start_date"],
+        "3": ["type:end_date", "type:sell_price"],
+    }
+
+
+def test_text_files_load_as_they_were_written(spark):
+    """Texts with quotes, blanks and line breaks come back unchanged; bad values are kept as received."""
+    folder = tempfile.mkdtemp(prefix="text-")
+    products = [
+        ("1", ' a "b", c\\', "two\r\nlines", "1.00", "2.5", ""),
+        ("2", "é", None, "1,00", None, " "),
+        ("2", "é", None, "1,00", None, " "),
+    ]
+    spec = SPECS["product"]
+    files = TextTables(spark, folder)
+    rows = spark.createDataFrame(products, ", ".join(f"{c} string" for c in spec.column_names))
+    rows.write.options(**TEXT_FORMAT).csv(files.path("product"))
+    target = tempfile.mkdtemp(prefix="loaded-")
+    for _ in range(2):
+        got = ld.load_text_tables(spark, folder, target, ["product"])
+        assert sorted(map(tuple, got.collect())) == [
+            ("product", "1", True, []),
+            ("product", "2", False, ["type:purchase_price"]),
+            ("product", "2", False, ["type:purchase_price"]),
+        ]
+    store = ld.TableStore(spark, target)
+    assert [tuple(r) for r in store.typed("product").collect()] == [
+        (1, ' a "b", c\\', "two\r\nlines", Decimal("1.00"), Decimal("2.50"), "")
+    ]
+    assert [tuple(r)[:6] for r in store.quarantined_text("product").collect()] == products[1:]
