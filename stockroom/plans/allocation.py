@@ -7,7 +7,9 @@ from collections import ChainMap
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockroom.operators.nearest import nearest_match
 from stockroom.operators.ordered import match_segments, running_total
+from stockroom.plans.inventory import BELOW_MINIMUM_STOCK_SQL, below_minimum_stock, stock_minimums, warehouse_stock
 from stockroom.plans.logistics import ORDER_FULFILMENT_GAP_SQL, ordered_and_shipped
 from stockroom.plans.orders import CURRENT_ORDERS_CTE, PENDING, dated_orders
 from stockroom.sources.tables import Source, tables_from
@@ -98,3 +100,52 @@ def zone_overflow_moves(spark: SparkSession, source: Source) -> DataFrame:
         "taker.to_zone_id",
         "units",
     )
+
+
+def nearest_spare_stock(spark: SparkSession, source: Source) -> DataFrame:
+    """For every warehouse below its minimum of a product, the nearest one that can cover the whole shortfall.
+
+    A warehouse can give what it holds above its own minimum.  Shortfalls are
+    looked at one by one, so the same spare units may cover several.
+    """
+    t = tables_from(spark, source)
+    sites = t["warehouse"].select("warehouse_id", "latitude", "longitude")
+    short = below_minimum_stock(spark, t).select("warehouse_id", "product_ref", "shortfall")
+    held = warehouse_stock(t["zone_stock"], t["physical_zone"]).select("warehouse_id", "product_ref", "units")
+    spare = F.col("units") - F.greatest(F.lit(0), F.coalesce("min_stock", F.lit(0)))
+    givers = (
+        held.join(stock_minimums(t["stock_minimum"]), ["warehouse_id", "product_ref"], "left")
+        .select(F.col("warehouse_id"), "product_ref", spare.alias("spare"))
+        .where("spare > 0")
+        .join(sites, "warehouse_id")
+        .withColumnRenamed("warehouse_id", "from_warehouse_id")
+    )
+    return nearest_match(
+        short.join(sites, "warehouse_id", "left"),
+        givers,
+        ["product_ref"],
+        (F.col("spare") >= F.col("shortfall")) & (F.col("from_warehouse_id") != F.col("warehouse_id")),
+        "from_warehouse_id",
+    ).select("warehouse_id", "product_ref", "shortfall", "from_warehouse_id", "distance_km")
+
+
+NEAREST_SPARE_STOCK_SQL = f"""
+WITH b AS ({BELOW_MINIMUM_STOCK_SQL}),
+h AS (SELECT z.warehouse_id, s.product_ref, SUM(s.quantity) AS units
+      FROM zone_stock s JOIN physical_zone z ON z.physical_zone_id = s.physical_zone_id GROUP BY ALL),
+m AS (SELECT warehouse_id, product_ref, MAX(min_stock) AS least FROM stock_minimum GROUP BY ALL),
+g AS (SELECT h.warehouse_id, h.product_ref, h.units - GREATEST(0, COALESCE(m.least, 0)) AS spare,
+             radians(CAST(w.latitude AS DOUBLE)) AS a, radians(CAST(w.longitude AS DOUBLE)) AS o
+      FROM h JOIN warehouse w ON w.warehouse_id = h.warehouse_id
+      LEFT JOIN m ON m.warehouse_id = h.warehouse_id AND m.product_ref = h.product_ref
+      WHERE w.latitude IS NOT NULL AND w.longitude IS NOT NULL),
+s AS (SELECT b.*, radians(CAST(w.latitude AS DOUBLE)) AS a, radians(CAST(w.longitude AS DOUBLE)) AS o
+      FROM b LEFT JOIN warehouse w ON w.warehouse_id = b.warehouse_id),
+d AS (SELECT s.warehouse_id, s.product_ref, g.warehouse_id AS giver,
+             2 * 6371 * asin(sqrt(pow(sin((g.a - s.a) / 2), 2) + cos(g.a) * cos(s.a) * pow(sin((g.o - s.o) / 2), 2))) AS km
+      FROM s JOIN g ON g.product_ref = s.product_ref AND g.spare >= s.shortfall AND g.warehouse_id <> s.warehouse_id
+      WHERE s.a IS NOT NULL AND s.o IS NOT NULL),
+n AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY warehouse_id, product_ref ORDER BY km, giver) = 1)
+SELECT s.warehouse_id, s.product_ref, s.shortfall, n.giver AS from_warehouse_id, n.km AS distance_km
+FROM s LEFT JOIN n ON n.warehouse_id = s.warehouse_id AND n.product_ref = s.product_ref
+"""

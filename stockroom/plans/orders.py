@@ -101,7 +101,7 @@ GROUP BY 1, 2
 """
 
 
-def _order_values(t) -> DataFrame:
+def order_values(t) -> DataFrame:
     """Per order id: units and revenue at current prices of its lines as given."""
     prices = t["product"].select("product_ref", "current_sell_price")
     return (
@@ -126,7 +126,7 @@ def warehouse_monthly_sales(spark: SparkSession, source: Source) -> DataFrame:
         "order_id", "warehouse_id", month_start("registration_date").alias("month_start"), "status"
     )
     return (
-        orders.join(_order_values(t), "order_id", "left")
+        orders.join(order_values(t), "order_id", "left")
         .groupBy("warehouse_id", "month_start", "status")
         .agg(
             F.countDistinct("order_id").alias("orders"),

@@ -57,7 +57,7 @@ class RawTables(Mapping):
         return len(LOAD_ORDER)
 
 
-#: Comma-separated text: quotes inside a value are doubled, and a null is written as \\N.
+#: Comma-separated text: quotes inside a value are doubled, and a null is written as \N.
 TEXT_FORMAT = {
     "header": True,
     "nullValue": "\\N",
