@@ -47,9 +47,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    leaks = find_benchmark_items(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that contain a benchmark item, whatever their ids: the text alone decides."""
+    keyed = docs.withColumn("text key", F.xxhash64("text"))
+    leaks = find_benchmark_items(keyed, read_table(spark, sf_dir, "benchmark"), id_col="text key")
+    return keyed.join(leaks.select("text key").distinct(), "text key", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

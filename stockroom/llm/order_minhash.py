@@ -10,9 +10,9 @@ share those k-mers in the same order, which is what edit distance rewards.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 KMER = 6
 PARTS = 64
@@ -65,7 +65,11 @@ def signature(text: str | None) -> str:
 
 def fingerprints(docs: DataFrame, text_col: str = "text", out: str = "fingerprint") -> DataFrame:
     """Add the signature of every text; all rows and columns are kept, ``out`` is replaced if present."""
-    return docs.withColumn(out, F.udf(lambda text: signature(text), T.StringType())(F.col(text_col)))
+
+    def signatures(texts: pa.Array) -> pa.Array:
+        return pa.array([signature(text.as_py()) for text in texts], pa.string())
+
+    return docs.withColumn(out, F.arrow_udf(signatures, "string")(F.col(text_col)))
 
 
 def likeness(left: Column, right: Column) -> Column:
