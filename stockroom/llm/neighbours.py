@@ -46,7 +46,7 @@ def with_next(
     before = F.lag("block").over(Window.orderBy("block"))
     heads = firsts.select("place", F.coalesce(before, firsts.agg(F.max("block")).scalar()).alias("block before"))
     repeated = (
-        placed.join(heads, "place")
+        placed.join(F.broadcast(heads), "place")
         .dropDuplicates(["block"])
         .withColumn("block", F.col("block before"))
         .withColumn("place", F.struct(F.lit(True).alias("after"), id_col, tie))
