@@ -53,4 +53,6 @@ def with_next(
     )
     inside = Window.partitionBy("block").orderBy("place")
     every = prepare(placed.unionAll(repeated.select(placed.columns)))
-    return every.withColumn(out, F.lead(F.struct(*values)).over(inside)).where("NOT place.after").drop("block", "place")
+    # Taken one by one: a struct of them would be built, and moved, beside the columns themselves.
+    following = F.struct(*(F.lead(value).over(inside).alias(value) for value in values))
+    return every.withColumn(out, following).where("NOT place.after").drop("block", "place")
