@@ -100,7 +100,8 @@ def cancellation_risk_model(spark: SparkSession, source: Source, reg_param: floa
     """Score every pending current order by its estimated probability of cancellation.
 
     The model learns from current orders whose outcome is known (cancelled or
-    processed, status compared ignoring case and surrounding spaces).
+    processed, status compared ignoring case and surrounding spaces).  Without
+    any such order there is nothing to learn from and probabilities are null.
 
     Columns: order_id, salesperson_id, warehouse_id, registration_date,
     cancel_probability.
@@ -110,14 +111,14 @@ def cancellation_risk_model(spark: SparkSession, source: Source, reg_param: floa
     # Training makes many passes; checkpointing the joined features once
     # keeps each pass a plain scan and cuts the lineage behind the model.
     features = order_features(t).checkpoint()
-    model = risk_pipeline(reg_param).fit(labelled_orders(features))
-    pending = features.where(F.col("state") == "pendente")
-    return model.transform(pending).select(
-        "order_id",
-        "salesperson_id",
-        "warehouse_id",
-        "registration_date",
-        vector_to_array("probability")[1].alias("cancel_probability"),
+    known = labelled_orders(features)
+    scored = features.where(F.col("state") == "pendente")
+    chance = F.lit(None).cast("double")
+    if not known.isEmpty():
+        scored = risk_pipeline(reg_param).fit(known).transform(scored)
+        chance = vector_to_array("probability")[1]
+    return scored.select(
+        "order_id", "salesperson_id", "warehouse_id", "registration_date", chance.alias("cancel_probability")
     )
 
 
@@ -137,6 +138,10 @@ def monthly_series(t) -> DataFrame:
     )
 
 
+#: Months with sales from which a series can show that it is new rather than rare.
+STEADY_MONTHS = 3
+
+
 def monthly_demand_forecast(
     spark: SparkSession, source: Source, half_life_months: float = 24
 ) -> DataFrame:
@@ -146,7 +151,9 @@ def monthly_demand_forecast(
     forecast is the mean of all months since the first month with any order, in
     which a month counts half as much as one ``half_life_months`` later; months
     without orders count as 0, so they add nothing to the sums and need no rows.
-    Every series with an order has a forecast, floored at 0.
+    A series that sold in at least ``STEADY_MONTHS`` months, and in half of those
+    since its first sale, counts as new in that month, and earlier ones are left
+    out.  Every series with an order has a forecast, floored at 0.
 
     Columns: product_ref, warehouse_id, forecast_month, forecast_units,
     monthly_mean, last_month_units.
@@ -161,6 +168,7 @@ def monthly_demand_forecast(
             F.sum("units").alias("total"),
             F.sum(F.col("units") * weight).alias("weighted"),
             F.min(month).alias("first"),
+            F.count(F.lit(1)).alias("months"),
             F.max(month).alias("last"),
             F.max_by("units", month).alias("last_units"),
             F.max("month_start").alias("last_start"),
@@ -168,7 +176,9 @@ def monthly_demand_forecast(
     )
     span = sums.agg(F.struct(F.min("first").alias("first"), F.max("last").alias("last"), F.max("last_start").alias("start")))
     with_span = sums.withColumn("span", span.scalar())
-    first, last = F.col("span.first"), F.col("span.last")
+    last = F.col("span.last")
+    steady = (F.col("months") >= STEADY_MONTHS) & (2 * F.col("months") > last - F.col("first"))
+    first = F.when(steady, F.col("first")).otherwise(F.col("span.first"))
     step = 2.0 ** (1 / half_life_months)
     all_weights = (
         F.pow(F.lit(2.0), (last - 24000) / half_life_months)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stockroom.operators.nearest import nearest_match
 from stockroom.operators.similar_text import similar_texts
-from stockroom.plans import allocation, histories, outliers, sales_levels
+from stockroom.plans import allocation, documents, histories, outliers, sales_levels
 from stockroom.plans.customers import similar_customers
 from stockroom.sources.schema import SPECS
 from tests.conftest import rows_of_duck, rows_of_spark, same_rows
@@ -22,6 +22,7 @@ CASES = [
     (sales_levels.sales_totals_by_level, sales_levels.SALES_TOTALS_BY_LEVEL_SQL),
     (outliers.unusual_order_quantities, outliers.UNUSUAL_ORDER_QUANTITIES_SQL),
     (allocation.nearest_spare_stock, allocation.NEAREST_SPARE_STOCK_SQL),
+    (documents.export_order_documents, documents.EXPORT_ORDER_DOCUMENTS_SQL),
 ]
 
 

@@ -94,3 +94,28 @@ def test_forecast_fills_gaps_and_floors_at_zero(spark):
         assert got[product].last_month_units == y[-1]
         assert got[product].warehouse_id == 7 and got[product].forecast_month == dt.date(2020, 4, 1)
     assert got[3].forecast_units == 0.0
+
+
+def test_new_products_are_forecast_from_their_first_sale(spark):
+    """100 units in each of the last 3 of 60 months, against one single sale in the last."""
+    import datetime as dt
+
+    from stockroom.sources.schema import SPECS
+
+    days = [dt.date(2015 + i // 12, i % 12 + 1, 5) for i in range(60)]
+    orders = [(i, day, 1, 1, "Pendente", dt.datetime.combine(day, dt.time())) for i, day in enumerate(days)]
+    lines = [(i, 1, 7) for i in range(60)] + [(i, 2, 100) for i in (57, 58, 59)] + [(59, 3, 100)]
+    staff = [(1, "C1", "Ana", None, "T", None, "Vendedor", dt.date(1990, 1, 1), 7, None, 1)]
+    t = {
+        name: spark.createDataFrame(rows, SPECS[name].schema)
+        for name, rows in {"employee": staff, "sales_order": orders, "order_line": lines}.items()
+    }
+    got = {row.product_ref: row.forecast_units for row in md.monthly_demand_forecast(spark, t).collect()}
+    assert abs(got[1] - 7) < 1e-9 and abs(got[2] - 100) < 1e-9 and got[3] < 10
+
+
+def test_risk_is_unknown_before_any_outcome(spark, sf_dir):
+    t = dict(tables_from(spark, sf_dir))
+    t["sales_order"] = t["sales_order"].where("status = 'Pendente'").limit(50)
+    rows = md.cancellation_risk_model(spark, t).collect()
+    assert rows and {row.cancel_probability for row in rows} == {None}
