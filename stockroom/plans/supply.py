@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ PLAN = (
     "product_ref bigint, short_units bigint, spare_units bigint, moved_units bigint, unit_km double, "
     "transfers array<struct<from_warehouse_id:bigint,to_warehouse_id:bigint,units:bigint>>"
 )
+PLAN_COLUMNS = ["product_ref", "short_units", "spare_units", "moved_units", "unit_km", "transfers"]
 
 
 def cheapest_supply_plan(spark: SparkSession, source: Source) -> DataFrame:
@@ -42,38 +45,45 @@ def cheapest_supply_plan(spark: SparkSession, source: Source) -> DataFrame:
         .join(sites, "warehouse_id")
     )
     lacking = balance.where("over < 0").select("product_ref").distinct()
-    return balance.join(lacking, "product_ref", "left_semi").groupBy("product_ref").applyInPandas(_plan, PLAN)
+    # The rows are few but planning is slow, so a fixed number keeps Spark from merging small partitions into one task.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    due = balance.join(lacking, "product_ref", "left_semi").repartition(parts, "product_ref")
+    site = F.sort_array(F.collect_list(F.struct("warehouse_id", "over", "north", "east")))
+    products = due.groupBy("product_ref").agg(site.alias("site")).select("product_ref", *(F.col(f"site.{c}") for c in ("warehouse_id", "over", "north", "east")))
+    return products.mapInPandas(_plans, PLAN)
+
+
+def _plans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame([_plan(*row) for row in batch.itertuples(index=False)], columns=PLAN_COLUMNS)
 
 
-def _plan(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values("warehouse_id")
-    givers, takers = rows[rows["over"] > 0], rows[rows["over"] < 0]
-    spare, short = givers["over"].to_numpy(), -takers["over"].to_numpy()
-    km = _kilometres(givers, takers)
+def _plan(ref: int, site: np.ndarray, over: np.ndarray, north: np.ndarray, east: np.ndarray) -> dict:
+    """The plan of one product, given what each warehouse has over its minimum and where it lies."""
+    gives, takes = over > 0, over < 0
+    spare, short = over[gives], -over[takes]
+    km = _kilometres(north[gives][:, None], east[gives][:, None], north[takes], east[takes])
     # Whole millimetres keep sums of distances exact, so that equal paths compare as equal.
     sent = cheapest_transfers(spare, short, np.rint(km * 1e6).astype(np.int64))
     transfers = [
         {
-            "from_warehouse_id": int(givers["warehouse_id"].iat[g]),
-            "to_warehouse_id": int(takers["warehouse_id"].iat[t]),
+            "from_warehouse_id": int(site[gives][g]),
+            "to_warehouse_id": int(site[takes][t]),
             "units": int(sent[g, t]),
         }
         for g, t in zip(*sent.nonzero())
     ]
-    plan = {
-        "product_ref": rows["product_ref"].iat[0],
+    return {
+        "product_ref": ref,
         "short_units": short.sum(),
         "spare_units": spare.sum(),
         "moved_units": sent.sum(),
         "unit_km": float((sent * km).sum()),
         "transfers": transfers,
     }
-    return pd.DataFrame([plan])
 
 
-def _kilometres(givers: pd.DataFrame, takers: pd.DataFrame) -> np.ndarray:
-    """Great-circle distances from every giver to every taker."""
-    north, east = givers["north"].to_numpy()[:, None], givers["east"].to_numpy()[:, None]
-    to_north, to_east = takers["north"].to_numpy(), takers["east"].to_numpy()
+def _kilometres(north: np.ndarray, east: np.ndarray, to_north: np.ndarray, to_east: np.ndarray) -> np.ndarray:
+    """Great-circle distances between places given in radians."""
     chord = np.sin((to_north - north) / 2) ** 2 + np.cos(north) * np.cos(to_north) * np.sin((to_east - east) / 2) ** 2
     return 2 * EARTH_KM * np.arcsin(np.sqrt(np.minimum(chord, 1)))
