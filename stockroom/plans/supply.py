@@ -48,8 +48,9 @@ def cheapest_supply_plan(spark: SparkSession, source: Source) -> DataFrame:
     # The rows are few but planning is slow, so a fixed number keeps Spark from merging small partitions into one task.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     due = balance.join(lacking, "product_ref", "left_semi").repartition(parts, "product_ref")
-    site = F.sort_array(F.collect_list(F.struct("warehouse_id", "over", "north", "east")))
-    products = due.groupBy("product_ref").agg(site.alias("site")).select("product_ref", *(F.col(f"site.{c}") for c in ("warehouse_id", "over", "north", "east")))
+    columns = ("warehouse_id", "over", "north", "east")
+    sites_of = due.groupBy("product_ref").agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("site"))
+    products = sites_of.select("product_ref", *(F.col(f"site.{c}") for c in columns))
     return products.mapInPandas(_plans, PLAN)
 
 
