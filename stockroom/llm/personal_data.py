@@ -3,7 +3,7 @@
 Four kinds have exact forms: e-mail and IP addresses, card and phone numbers.
 Beyond these, broad generators propose spans that look like contact data or
 long numbers.  Boosted trees judge these by their format and surroundings, and a
-threshold calibrated on further documents selects what is redacted as well.  The
+threshold calibrated on other documents selects what is redacted as well.  The
 trees learn from confirmed numbers and addresses, written in ways that the exact
 forms do not know, and from look-alikes that are no personal data.  Everything
 runs in Spark's own functions; the trees become one column expression.
@@ -44,8 +44,8 @@ PROPOSALS = {
 NO_PHONES = ("2024-01-31", "31.12.2024", "1998-2004", "1 250 000", "1250000.00", "10/11/2012 13")
 CUES = r"(?i)(?:mail|phone|tel|call|fax|mobile|contact|card|visa|account|address|host|ip)\W*$"
 CONTEXT = 16
-TRAINING_DOCS = 4000
 PRECISION = 0.95
+FEATURES = tuple(f"f{i}" for i in range(10))
 SPAN = "struct<kind: string, start: int, end: int>"
 
 
@@ -175,34 +175,41 @@ def _examples(text: Column, spans: Column) -> Column:
     )
 
 
-def fit_judge(docs: DataFrame, text_col: str = "text", sample: int = TRAINING_DOCS):
-    """Boosted trees over proposed spans and the threshold for redaction.
+def _known_cases(docs: DataFrame, text_col: str) -> DataFrame:
+    """Features of the known cases in all documents, with how many cases (``n``) share them.
 
-    Fitted on the known cases of about ``sample`` documents, drawn by a hash of
-    their text; a third of them calibrates the threshold: the lowest score of
-    personal data from which at least ``PRECISION`` of the cases are.  Returns a function from
-    features to "redact", or None if the sample cannot teach both answers.
+    Few cases differ in their features, so however many documents there are,
+    the trees can learn from every one.
     """
-    checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(text_col).alias("text")).where("text is not null")
-    total = max(texts.count(), 1)
-    drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < (1 << 30) * (sample / total))
-    names = [f"f{i}" for i in range(10)]
-    rows = (
-        drawn.select("text", _exact_spans(F.col("text")).alias("spans"))
+    features = _features(F.col("found"), F.col("before"), F.col("after"))
+    return (
+        texts.select("text", _exact_spans(F.col("text")).alias("spans"))
         .select("text", F.inline(_examples(F.col("text"), F.col("spans"))))
-        .select(
+        .groupBy(
             "label",
             (F.pmod(F.xxhash64("text"), F.lit(3)) == 0).alias("calibrates"),
-            *(f.alias(n) for f, n in zip(_features(F.col("found"), F.col("before"), F.col("after")), names)),
+            *(f.alias(n) for f, n in zip(features, FEATURES, strict=True)),
         )
-        .checkpoint()
+        .agg(F.count("*").alias("n"))
     )
+
+
+def fit_judge(docs: DataFrame, text_col: str = "text"):
+    """Boosted trees over proposed spans and the threshold for redaction.
+
+    Fitted on the known cases of all documents; a third of these calibrates the
+    threshold: the lowest score of personal data from which at least ``PRECISION``
+    of the cases are.  Returns a function from features to "redact", or None if
+    the documents cannot teach both answers.
+    """
+    checkpoint_root(docs.sparkSession)
+    rows = _known_cases(docs, text_col).checkpoint()
     taught = rows.where("not calibrates")
     if taught.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=10, maxDepth=3, featuresCol="features", seed=1).fit(
-        VectorAssembler(inputCols=names, outputCol="features").transform(taught)
+    model = GBTClassifier(maxIter=10, maxDepth=3, featuresCol="features", weightCol="n", seed=1).fit(
+        VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(taught)
     )
     trees = list(zip(model.treeWeights, [tree.toDebugString for tree in model.trees]))
 
@@ -211,8 +218,8 @@ def fit_judge(docs: DataFrame, text_col: str = "text", sample: int = TRAINING_DO
 
     levels = (
         rows.where("calibrates")
-        .groupBy(F.round(score([F.col(n) for n in names]), 3).alias("score"))
-        .agg(F.sum("label").alias("right"), F.count("*").alias("all"))
+        .groupBy(F.round(score([F.col(n) for n in FEATURES]), 3).alias("score"))
+        .agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("all"))
         .orderBy(F.desc("score"))
         .collect()
     )
