@@ -20,6 +20,7 @@ from stockroom.functions.columns import (
     time_seconds,
     truncated_ratio,
 )
+from stockroom.operators.relational import spread
 from stockroom.plans.orders import CURRENT_ORDERS_CTE, dated_orders
 from stockroom.sources.tables import Source, tables_from
 
@@ -347,14 +348,13 @@ def cross_site_dispatch(spark: SparkSession, source: Source) -> DataFrame:
         "physical_zone_id", F.col("warehouse_id").alias("zone_warehouse_id")
     )
     lines = (
-        t["dispatch_line"]
+        spread(t["dispatch_line"], "dispatch_id")
         .join(zones, "physical_zone_id")
         .groupBy("dispatch_id", "zone_warehouse_id")
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"))
     )
     return (
-        lines.join(notes, "dispatch_id")
-        .join(staff, "resp_employee_id")
+        lines.join(notes.join(staff, "resp_employee_id"), "dispatch_id")
         .where(F.col("staff_warehouse_id") != F.col("zone_warehouse_id"))
         .groupBy("staff_warehouse_id", "zone_warehouse_id")
         .agg(
