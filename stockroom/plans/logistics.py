@@ -205,12 +205,12 @@ def ordered_and_shipped(t) -> DataFrame:
     A note repeated in the feed counts its lines once; lines are summed per
     (note, product) before they meet the notes.
     """
-    ordered = t["order_line"].groupBy("order_id", "product_ref").agg(
+    ordered = spread(t["order_line"], "order_id", "product_ref").groupBy("order_id", "product_ref").agg(
         F.sum("quantity").cast("bigint").alias("ordered")
     )
     notes = t["dispatch_note"].select("dispatch_id", "order_id").distinct()
     shipped = (
-        t["dispatch_line"]
+        spread(t["dispatch_line"], "dispatch_id")
         .groupBy("dispatch_id", "product_ref")
         .agg(F.sum("quantity").alias("q"))
         .join(notes, "dispatch_id")

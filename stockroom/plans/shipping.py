@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions.columns import date_time_value, days_between, month_start
+from stockroom.operators.relational import spread
 from stockroom.plans.logistics import ORDER_FULFILMENT_GAP_SQL, ordered_and_shipped
 from stockroom.plans.orders import CURRENT_ORDERS_CTE, current_orders, dated_orders, seller_sites
 from stockroom.sources.tables import Source, tables_from
@@ -70,7 +71,8 @@ def order_cycle_time(spark: SparkSession, source: Source, target_days: int = 10)
         .where("NOT short AND lines > 0")
         .select("order_id")
     )
-    last = t["dispatch_note"].groupBy("order_id").agg(F.max("creation_date").alias("last_date"))
+    notes = spread(t["dispatch_note"], "order_id", joined=t["sales_order"])
+    last = notes.groupBy("order_id").agg(F.max("creation_date").alias("last_date"))
     days = days_between("registration_date", "last_date")
     return (
         dated_orders(t, "salesperson_id")
