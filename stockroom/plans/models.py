@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions.columns import month_start
+from stockroom.operators.relational import spread
 from stockroom.plans.orders import dated_orders, seller_sites
 from stockroom.session import checkpoint_root
 from stockroom.sources.tables import Source, tables_from
@@ -29,7 +30,7 @@ def order_features(t) -> DataFrame:
     """One row per current order with a date: its normalised status and features."""
     prices = t["product"].select("product_ref", "current_sell_price")
     per_order = (
-        t["order_line"]
+        spread(t["order_line"], "order_id")
         .join(prices, "product_ref", "left")
         .groupBy("order_id")
         .agg(
