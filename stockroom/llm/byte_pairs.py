@@ -1,21 +1,22 @@
 """Byte-pair encoding of texts by a table of ranked merges, and decoding.
 
-Byte strings are held as Latin-1 text, one character per byte, because Spark's
-array functions can split, join and compare text.
+Spark cuts the texts into words; a short function in its tasks merges the bytes
+of each different word once per batch of rows.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+from heapq import heapify, heappop, heappush
 
-import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from stockroom.llm.expressions import given, with_table
-from stockroom.session import checkpoint_root
+from stockroom.llm.expressions import with_table
 from stockroom.sources.tables import read_table
 
 #: Unicode white space, which Java's own class leaves out.
@@ -26,10 +27,6 @@ WORD_PATTERN = (
     rf"| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
 
-RANK_BUCKETS = 1 << 16
-WORD_BUCKETS = 1 << 18
-FREQUENT_WORDS = 1 << 19
-
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token ranks from a file with one base64 token and its rank per line."""
@@ -42,111 +39,46 @@ def encode_texts(
 ) -> DataFrame:
     """Add the token ids of every whole text; a null text counts as empty.
 
-    Words are counted over all texts first.  At most ``FREQUENT_WORDS`` of the
-    most frequent ones are encoded once each into a dictionary, whose size is
-    therefore bounded however large the corpus; every other word is encoded by
-    the same fold where it occurs.  All columns and rows are kept; an existing
-    column named ``out`` is replaced.
+    All columns and rows are kept; an existing column named ``out`` is replaced.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
-    table = _rank_table(spark, ranks)
+
+    def encoded(texts: pa.Array) -> pa.Array:
+        words = texts.flatten().dictionary_encode()
+        different = words.dictionary.cast(pa.binary()).to_pylist()
+        ids = pa.array([encode_word(word, ranks) for word in different], pa.list_(pa.int32())).take(words.indices)
+        ends = np.append(0, np.cumsum(pc.list_value_length(ids)))
+        last_words = np.append(0, np.cumsum(pc.list_value_length(texts)))
+        return pa.ListArray.from_arrays(pa.array(ends[last_words], pa.int32()), ids.flatten())
+
     words = F.regexp_extract_all(F.coalesce(text_col, F.lit("")), F.lit(WORD_PATTERN), F.lit(0))
-    counted = (
-        docs.select(F.explode(words).alias("word"))
-        .groupBy("word")
-        .count()
-        .where("count > 1")
-        .withColumn("size", F.log2("count").cast("int"))
-        .checkpoint()
-    )
-    room, least = FREQUENT_WORDS, 64
-    for size, n in sorted(counted.groupBy("size").count().collect(), reverse=True):
-        if n > room:
-            break
-        room, least = room - n, size
-    known = _dictionary(counted.where(F.col("size") >= least).select("word"), table)
-
-    def ids_of(tables: Column) -> Column:
-        return F.flatten(
-            F.transform(
-                words,
-                lambda word: F.coalesce(
-                    F.get(
-                        F.filter(
-                            tables["words"][_bucket(word, WORD_BUCKETS)],
-                            lambda entry: entry["word"] == word,
-                        ),
-                        F.lit(0),
-                    )["ids"],
-                    encode_word(word, tables["ranks"]),
-                ),
-            )
-        )
-
-    return with_table(docs, F.struct(known.alias("words"), table.alias("ranks")), out, ids_of)
-
-
-def encode_word(word: Column, ranks: Column) -> Column:
-    """Token ids of one word: fold the merge of the lowest-ranked pair, leftmost first.
-
-    The state holds the current pieces and the rank of each neighbouring pair,
-    so a merge looks up only the two pairs that it changes.
-    """
+    return docs.withColumn(out, F.arrow_udf(encoded, "array<int>")(words))
+
 
-    def rank(piece: Column) -> Column:
-        return ranks[_bucket(piece, RANK_BUCKETS)][piece]
-
-    def merge(state: Column, _: Column) -> Column:
-        parts, pairs = state["parts"], state["pairs"]
-
-        def at(found: Column) -> Column:
-            p = found["p"]
-            joined = found["joined"]
-            before = F.when(
-                p > 1,
-                F.concat(F.slice(pairs, 1, p - 2), F.array(rank(F.concat(parts[p - 2], joined)))),
-            ).otherwise(F.slice(pairs, 1, 0))
-            after = F.when(
-                p < F.size(pairs),
-                F.concat(
-                    F.array(rank(F.concat(joined, parts[p + 1]))),
-                    F.slice(pairs, p + 2, F.size(pairs)),
-                ),
-            ).otherwise(F.slice(pairs, 1, 0))
-            return F.struct(
-                F.concat(
-                    F.slice(parts, 1, p - 1), F.array(joined), F.slice(parts, p + 2, F.size(parts))
-                ).alias("parts"),
-                F.concat(before, after).alias("pairs"),
-            )
-
-        def place(p: Column) -> Column:
-            return given(F.struct(p.alias("p"), F.concat(parts[p - 1], parts[p]).alias("joined")), at)
-
-        lowest = F.array_min(pairs)
-        return F.when(lowest.isNull(), state).otherwise(
-            given(F.array_position(pairs, lowest).cast("int"), place)
-        )
-
-    def fold(parts: Column) -> Column:
-        neighbours = F.zip_with(
-            F.slice(parts, 1, F.size(parts) - 1),
-            F.slice(parts, 2, F.size(parts)),
-            lambda left, right: rank(F.concat(left, right)),
-        )
-        return F.aggregate(
-            F.slice(parts, 2, F.size(parts)),
-            F.struct(parts.alias("parts"), neighbours.alias("pairs")),
-            merge,
-            lambda state: F.transform(state["parts"], rank),
-        )
-
-    def encode(text: Column) -> Column:
-        whole = rank(text)
-        return F.when(whole.isNotNull(), F.array(whole)).otherwise(given(F.split(text, ""), fold))
-
-    return given(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), encode)
+def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int | None]:
+    """Token ids of one word: merge the pair of lowest rank, leftmost first, until no pair has a rank.
+
+    Pairs wait in a heap, so the time hardly grows faster than the word.
+    """
+    if word in ranks:
+        return [ranks[word]]
+    size = len(word)
+    # The end of the piece that starts at each byte, 0 if none does, and the start of the piece before it.
+    end, before = list(range(1, size + 1)), list(range(-1, size))
+    pairs = [(ranks[word[i : i + 2]], i, i + 1, i + 2) for i in range(size - 1) if word[i : i + 2] in ranks]
+    heapify(pairs)
+    while pairs:
+        _, start, middle, stop = heappop(pairs)
+        if end[start] != middle or end[middle] != stop:
+            continue
+        end[start], end[middle], before[stop] = stop, 0, start
+        neighbours = [(before[start], start, stop)] if start else []
+        if stop < size:
+            neighbours.append((start, stop, end[stop]))
+        for left, cut, right in neighbours:
+            rank = ranks.get(word[left:right])
+            if rank is not None:
+                heappush(pairs, (rank, left, cut, right))
+    return [ranks.get(word[start:stop]) for start, stop in enumerate(end) if stop]
 
 
 def decode_ids(docs: DataFrame, pieces: dict[int, bytes], ids_col: str, out: str) -> DataFrame:
@@ -161,33 +93,6 @@ def decode_ids(docs: DataFrame, pieces: dict[int, bytes], ids_col: str, out: str
     return with_table(docs, table, out, joined)
 
 
-def _bucket(text: Column, buckets: int) -> Column:
-    return F.xxhash64(text).bitwiseAND(F.lit(buckets - 1)).cast("int")
-
-
-def _rank_table(spark: SparkSession, ranks: dict[bytes, int]) -> Column:
-    """The ranks as an array of small maps, addressed by hash, since Spark searches a map entry by entry."""
-    buckets: list[dict[str, int]] = [{} for _ in range(RANK_BUCKETS)]
-    for token, rank in ranks.items():
-        text = token.decode("latin-1")
-        buckets[xxhash.xxh64_intdigest(text.encode(), 42) % RANK_BUCKETS][text] = rank
-    schema = T.StructType().add("ranks", T.ArrayType(T.MapType(T.StringType(), T.IntegerType())))
-    return spark.createDataFrame([(buckets,)], schema).scalar()
-
-
-def _dictionary(words: DataFrame, table: Column) -> Column:
-    """Encoded words as an array of short lists, addressed by hash."""
-    encoded = with_table(words, table, "ids", lambda ranks: encode_word(F.col("word"), ranks))
-    filled = encoded.groupBy(_bucket(F.col("word"), WORD_BUCKETS).alias("bucket")).agg(
-        F.collect_list(F.struct("word", "ids")).alias("entries")
-    )
-    every = words.sparkSession.range(WORD_BUCKETS).select(F.col("id").cast("int").alias("bucket"))
-    listed = every.join(filled, "bucket", "left").select(
-        F.struct("bucket", F.coalesce("entries", F.array()).alias("entries")).alias("b")
-    )
-    return listed.agg(F.sort_array(F.collect_list("b"))["entries"]).scalar()
-
-
 def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document, decode it again, and return digests of both.
 
