@@ -27,6 +27,8 @@ WORD_PATTERN = (
     rf"| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
 
+TEXTS_PER_BLOCK = 256
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token ranks from a file with one base64 token and its rank per line."""
@@ -43,15 +45,33 @@ def encode_texts(
     """
 
     def encoded(texts: pa.Array) -> pa.Array:
-        words = texts.flatten().dictionary_encode()
+        return encode_batch(texts, ranks)
+
+    words = F.regexp_extract_all(F.coalesce(text_col, F.lit("")), F.lit(WORD_PATTERN), F.lit(0))
+    return docs.withColumn(out, F.arrow_udf(encoded, "array<int>")(words))
+
+
+def encode_batch(texts: pa.Array, ranks: dict[bytes, int]) -> pa.Array:
+    """Token ids of texts that are given as lists of words.
+
+    Besides the ids, a task holds the different words of the batch and a few
+    numbers for each word of one block of texts.
+    """
+    known: dict[bytes, list[int | None]] = {}
+
+    def encode_block(block: pa.Array) -> pa.Array:
+        words = block.flatten().dictionary_encode()
         different = words.dictionary.cast(pa.binary()).to_pylist()
-        ids = pa.array([encode_word(word, ranks) for word in different], pa.list_(pa.int32())).take(words.indices)
+        for word in different:
+            if word not in known:
+                known[word] = encode_word(word, ranks)
+        ids = pa.array([known[word] for word in different], pa.list_(pa.int32())).take(words.indices)
         ends = np.append(0, np.cumsum(pc.list_value_length(ids)))
-        last_words = np.append(0, np.cumsum(pc.list_value_length(texts)))
+        last_words = np.append(0, np.cumsum(pc.list_value_length(block)))
         return pa.ListArray.from_arrays(pa.array(ends[last_words], pa.int32()), ids.flatten())
 
-    words = F.regexp_extract_all(F.coalesce(text_col, F.lit("")), F.lit(WORD_PATTERN), F.lit(0))
-    return docs.withColumn(out, F.arrow_udf(encoded, "array<int>")(words))
+    starts = range(0, max(len(texts), 1), TEXTS_PER_BLOCK)
+    return pa.concat_arrays([encode_block(texts.slice(start, TEXTS_PER_BLOCK)) for start in starts])
 
 
 def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int | None]:
